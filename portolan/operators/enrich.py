@@ -148,25 +148,38 @@ def arrivals_with_state(arrivals: DataFrame) -> DataFrame:
     return decode_arrivals(arrivals).where(F.col("i94addr").isNotNull())
 
 
-def enrich_arrivals(
-    arrivals: DataFrame,
+def enrichment_lookups(
     airports: DataFrame,
     demographics: DataFrame,
     temperatures: DataFrame,
     year: int = CLIMATE_YEAR,
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> tuple[DataFrame, DataFrame]:
+    """The climate and state-profile lookups the enrichment joins to arrivals.
+
+    Both depend on the lookups alone, so jobs that enrich many batches of
+    arrivals (streams, daily runs) build them once and reuse them.
+    """
+    return port_climate(airports, temperatures, year, broadcast_rows), state_profile(demographics)
+
+
+def enrich_with(
+    arrivals: DataFrame,
+    climate: DataFrame,
+    profile: DataFrame,
+    broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """The analytic table: one row per arrival, profile row and climate match.
+    """Join arrivals to prepared climate and profile lookups; see ``enrich_arrivals``.
 
-    An arrival without a stay state, an arrival date, or a climate match for
-    its port and month is dropped.  An unknown state keeps the row with NULL
-    means.  The columns are ``ANALYTIC_COLUMNS``.
+    With ``broadcast_rows=None`` the lookups are taken as already
+    size-checked and hinted (see ``prepare_lookups``).
     """
     facts = arrivals_with_state(arrivals).where(
         F.col("arrival_date").isNotNull() & F.col("i94port").isNotNull()
     )
-    climate = bounded_broadcast(port_climate(airports, temperatures, year, broadcast_rows), broadcast_rows)
-    profile = bounded_broadcast(state_profile(demographics), broadcast_rows)
+    if broadcast_rows is not None:
+        climate = bounded_broadcast(climate, broadcast_rows)
+        profile = bounded_broadcast(profile, broadcast_rows)
     joined = facts.join(
         climate,
         (facts["i94port"] == climate["port"]) & (facts["arrival_moy"] == climate["month"]),
@@ -184,3 +197,21 @@ def enrich_arrivals(
         *[F.col(name) for name in PROFILE_MEANS.values()],
         F.col("avg_temperature").alias("origin_avg_temperature"),
     )
+
+
+def enrich_arrivals(
+    arrivals: DataFrame,
+    airports: DataFrame,
+    demographics: DataFrame,
+    temperatures: DataFrame,
+    year: int = CLIMATE_YEAR,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """The analytic table: one row per arrival, profile row and climate match.
+
+    An arrival without a stay state, an arrival date, or a climate match for
+    its port and month is dropped.  An unknown state keeps the row with NULL
+    means.  The columns are ``ANALYTIC_COLUMNS``.
+    """
+    climate, profile = enrichment_lookups(airports, demographics, temperatures, year, broadcast_rows)
+    return enrich_with(arrivals, climate, profile, broadcast_rows)
