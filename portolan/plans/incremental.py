@@ -26,12 +26,11 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from portolan.operators.enrich import ANALYTIC_COLUMNS, enrich_with
 from portolan.sources.landing import ARRIVAL_SOURCE_SCHEMA, LANDING_PREFIX, prefix_glob
 
-LEDGER_SCHEMA = StructType.fromDDL("path string, run_day date")
+LEDGER_SCHEMA = "path string, run_day date"
 
 
 def landed_files(spark: SparkSession, landing_root: str, prefix: str = LANDING_PREFIX) -> DataFrame:

@@ -24,17 +24,17 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-AIRPORTS_SCHEMA = StructType.fromDDL(
+AIRPORTS_SCHEMA = (
     "ident string, airport_type string, name string, elevation_ft int, continent string, "
     "iso_country string, iso_region string, municipality string, gps_code string, "
     "iata_code string, local_code string, coordinates string"
 )
-DEMOGRAPHICS_SCHEMA = StructType.fromDDL(
+DEMOGRAPHICS_SCHEMA = (
     "city string, state string, median_age double, male_population bigint, female_population bigint, "
     "total_population bigint, number_of_veterans bigint, foreign_born bigint, "
     "average_household_size double, state_code string, race string, race_count bigint"
 )
-TEMPERATURES_SCHEMA = StructType.fromDDL(
+TEMPERATURES_SCHEMA = (
     "dt date, average_temperature double, average_temperature_uncertainty double, "
     "city string, country string, latitude string, longitude string"
 )
