@@ -1,8 +1,9 @@
 """Delimited text lookups: airports, city demographics and city temperatures.
 
-Files have a header line.  An empty field is NULL, a quoted empty field is
-an empty string, and quotes inside values are doubled (RFC 4180).  Values
-keep their blanks and case: matching downstream is exact.
+Files have a header line.  An empty field is NULL (so is a quoted empty
+field: delimited text cannot tell an empty string from a missing value),
+and quotes inside values are doubled (RFC 4180).  Values keep their blanks
+and case: matching downstream is exact.
 
 Declared schemas follow the column order of the files, so a file read
 with a declared schema needs no inference pass.  Inference is available
