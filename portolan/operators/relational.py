@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # A lookup joined by broadcast is shipped whole to every executor.  Lookups
 # are broadcast only after counting at most this many rows; beyond it the
@@ -114,3 +116,23 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group_keys).orderBy(F.col(count_column).desc(), *_tie_order(tie_keys))
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def group_avg_numeric(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Plain mean of every numeric non-key column per key combination, named ``avg_<column>``.
+
+    NULLs are skipped; a group with only NULLs gives NULL.
+    """
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keys]
+    return df.groupBy(*keys).agg(*[F.avg(F.col(f"`{c}`")).alias(f"avg_{c}") for c in numeric])
+
+
+def union_all(tables: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Append tables by column name after projecting each to ``columns``; duplicates stay.
+
+    Tables may order their columns differently or carry extra ones.
+    """
+    if not tables:
+        raise ValueError("no tables to append")
+    projected = [t.select(*columns) for t in tables]
+    return reduce(DataFrame.unionByName, projected)
