@@ -160,3 +160,25 @@ def airport_code_conflicts(airports: DataFrame) -> DataFrame:
         )
         .where(F.col("airport_rows") >= 2)
     )
+
+
+def landing_lag(arrivals: DataFrame) -> DataFrame:
+    """Per calendar month of arrival: records, and how long after arrival they landed.
+
+    ``lag_days`` is the whole days from the decoded arrival date to the
+    record's ``received_at``; ``after_month_end`` counts records received
+    after the last day of their arrival month, which keep that month's
+    figures changing.  Records without an arrival date are left out.
+    """
+    arrival = sas_date("arrdate")
+    lag = F.datediff(F.to_date("received_at"), arrival)
+    return (
+        arrivals.where(arrival.isNotNull())
+        .groupBy(F.year(arrival).alias("year"), F.month(arrival).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.avg(lag).alias("avg_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+            F.count_if(F.to_date("received_at") > F.last_day(arrival)).alias("after_month_end"),
+        )
+    )

@@ -73,6 +73,11 @@ def port_month_fanout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landing_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after arrival the records of each arrival month landed."""
+    return D.landing_lag(read_table(spark, folder, "arrivals"))
+
+
 def state_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """State codes listed under more than one state name."""
     return D.state_code_conflicts(read_table(spark, folder, "demographics"))
@@ -245,6 +250,23 @@ LEFT JOIN (SELECT port, month, count(*) AS matches FROM climate GROUP BY ALL) m
   ON m.port = k.i94port AND m.month = k.month
 """
 
+# Landing lag per arrival month.
+LANDING_LAG_SQL = """
+WITH decoded AS (
+    SELECT received_at,
+        CASE WHEN arrdate IS NOT NULL AND NOT isnan(arrdate) AND arrdate >= -715509 AND arrdate < 2936550
+             THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrival_date
+    FROM arrivals
+)
+SELECT CAST(year(arrival_date) AS INTEGER) AS year, CAST(month(arrival_date) AS INTEGER) AS month,
+       count(*) AS records,
+       avg(CAST(received_at AS DATE) - arrival_date) AS avg_lag_days,
+       CAST(max(CAST(received_at AS DATE) - arrival_date) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) > last_day(arrival_date)) AS after_month_end
+FROM decoded WHERE arrival_date IS NOT NULL
+GROUP BY year(arrival_date), month(arrival_date)
+"""
+
 # State codes under two or more state names.
 STATE_CODE_CONFLICTS_SQL = """
 SELECT state_code, count(DISTINCT state) AS state_names, count(*) AS demographic_rows

@@ -89,6 +89,28 @@ def monthly_origin_temperature(enriched: DataFrame, k: int = 5) -> DataFrame:
     ).select("month", "top_rank", "origin_country", "origin_avg_temperature", "count_country")
 
 
+def stay_lengths(enriched: DataFrame) -> DataFrame:
+    """Per visa_code: rows with a departure, their mean and longest stay in days, and departures before arrival.
+
+    Stays are counted in whole days between the decoded dates; a departure
+    dated before the arrival is a data error, counted apart and left out of
+    the mean and the maximum.
+    """
+    days = F.datediff("departure_date", "arrival_date")
+    valid = F.when(days >= 0, days)
+    return enriched.groupBy("visa_code").agg(
+        F.count("departure_date").alias("departed"),
+        F.avg(valid).alias("avg_stay_days"),
+        F.max(valid).alias("max_stay_days"),
+        F.count_if(days < 0).alias("negative_stays"),
+    )
+
+
+def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """How long visitors of each visa category stayed, among enriched rows with a departure."""
+    return stay_lengths(enriched_arrivals(spark, folder))
+
+
 def arrivals_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's enriched rows and tourist rows per month of arrival."""
     return state_month_counts(enriched_arrivals(spark, folder))
@@ -131,6 +153,15 @@ SELECT stay_state, CAST(month(arrival_date) AS INTEGER) AS month,
 FROM enriched GROUP BY stay_state, month(arrival_date)
 """
 
+# Stay lengths per visa code.
+STAY_LENGTH_SQL = """
+SELECT visa_code, count(departure_date) AS departed,
+       avg(CASE WHEN departure_date - arrival_date >= 0 THEN departure_date - arrival_date END) AS avg_stay_days,
+       CAST(max(CASE WHEN departure_date - arrival_date >= 0 THEN departure_date - arrival_date END) AS INTEGER) AS max_stay_days,
+       count(*) FILTER (WHERE departure_date - arrival_date < 0) AS negative_stays
+FROM enriched GROUP BY visa_code
+"""
+
 # Rows without a departure date per visa code.
 MISSING_DEPARTURES_SQL = """
 SELECT visa_code, count(*) AS visits,
