@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.dates import sas_date
 from portolan.operators.enrich import CLIMATE_YEAR, airport_cities, decode_arrivals, port_climate
-from portolan.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
+from portolan.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast, materialize
 
 # Landing path of a monthly arrival file: .../<yyyy>/<mm>/<file name>.
 FILE_MONTH_PATTERN = r"(\d{4})/(\d{2})/[^/]*$"
@@ -87,9 +87,11 @@ def enrichment_rejects(
         broadcast_rows,
     )
     reading_keys = bounded_broadcast(
-        port_climate(airports, temperatures, year, broadcast_rows)
-        .select(F.col("port").alias("reading_port"), F.col("month").alias("reading_month"))
-        .distinct(),
+        materialize(
+            port_climate(airports, temperatures, year, broadcast_rows)
+            .select(F.col("port").alias("reading_port"), F.col("month").alias("reading_month"))
+            .distinct()
+        ),
         broadcast_rows,
     )
     facts = decode_arrivals(arrivals).select("cicid", "source_file", "i94addr", "i94port", "arrival_date", "arrival_moy")
@@ -126,9 +128,11 @@ def port_month_fanout(
     )
     per_key = facts.groupBy("i94port", F.col("arrival_moy").alias("month")).agg(F.count(F.lit(1)).alias("arrivals"))
     matches = bounded_broadcast(
-        port_climate(airports, temperatures, year, broadcast_rows)
-        .groupBy(F.col("port"), F.col("month").alias("match_month"))
-        .agg(F.count(F.lit(1)).alias("matches")),
+        materialize(
+            port_climate(airports, temperatures, year, broadcast_rows)
+            .groupBy(F.col("port"), F.col("month").alias("match_month"))
+            .agg(F.count(F.lit(1)).alias("matches"))
+        ),
         broadcast_rows,
     )
     joined = per_key.join(

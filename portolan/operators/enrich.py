@@ -15,6 +15,9 @@ alone and is bounded by ports x months x same-named cities, never by the
 number of arrivals.  The profile is bounded by the number of states.  Both
 are size-checked and broadcast, so the fact table is read once, never
 shuffled, and a port holding a large share of all rows costs nothing extra.
+The climate lookup is materialized once in the checkpoint folder (when the
+session has one), so the temperatures are scanned once for both the size
+check and the join.
 
 Semantics kept on purpose:
 
@@ -37,6 +40,7 @@ from portolan.operators.relational import (
     BROADCAST_ROW_LIMIT,
     bounded_broadcast,
     filter_year,
+    materialize,
 )
 
 # The temperature year the enrichment reads.
@@ -214,4 +218,6 @@ def enrich_arrivals(
     means.  The columns are ``ANALYTIC_COLUMNS``.
     """
     climate, profile = enrichment_lookups(airports, demographics, temperatures, year, broadcast_rows)
-    return enrich_with(arrivals, climate, profile, broadcast_rows)
+    climate = bounded_broadcast(materialize(climate), broadcast_rows)
+    profile = bounded_broadcast(profile, broadcast_rows)
+    return enrich_with(arrivals, climate, profile, broadcast_rows=None)
