@@ -39,6 +39,7 @@ from portolan.functions.dates import month_of_year, sas_date
 from portolan.operators.relational import (
     BROADCAST_ROW_LIMIT,
     bounded_broadcast,
+    drop_missing,
     filter_year,
     materialize,
 )
@@ -127,12 +128,7 @@ def port_climate(
     """
     cities = bounded_broadcast(airport_cities(airports), broadcast_rows)
     readings = (
-        filter_year(temperatures, "dt", year)
-        .where(
-            F.col("average_temperature").isNotNull()
-            & ~F.isnan("average_temperature")
-            & F.col("country").isNotNull()
-        )
+        drop_missing(filter_year(temperatures, "dt", year), ["average_temperature", "country"])
         .select(
             "city",
             month_of_year("dt").alias("month"),
@@ -176,7 +172,8 @@ def enrich_with(
     """Join arrivals to prepared climate and profile lookups; see ``enrich_arrivals``.
 
     With ``broadcast_rows=None`` the lookups are taken as already
-    size-checked and hinted (see ``prepare_lookups``).
+    size-checked and hinted (see
+    ``portolan.streaming.enrich_stream.prepared_lookups``).
     """
     facts = arrivals_with_state(arrivals).where(
         F.col("arrival_date").isNotNull() & F.col("i94port").isNotNull()
@@ -184,11 +181,7 @@ def enrich_with(
     if broadcast_rows is not None:
         climate = bounded_broadcast(climate, broadcast_rows)
         profile = bounded_broadcast(profile, broadcast_rows)
-    joined = facts.join(
-        climate,
-        (facts["i94port"] == climate["port"]) & (facts["arrival_moy"] == climate["month"]),
-        "inner",
-    ).join(profile, facts["i94addr"] == profile["state_code"], "left")
+    joined = join_state_profile(join_climate(facts, climate), profile)
     return joined.select(
         F.col("arrival_date"),
         F.col("departure_date"),
@@ -203,6 +196,21 @@ def enrich_with(
     )
 
 
+def join_climate(facts: DataFrame, climate: DataFrame) -> DataFrame:
+    """Decoded arrivals joined to their climate matches on (port, month of arrival date).
+
+    An inner join: an arrival without a match yields no row, one with
+    several matches yields one row per match.
+    """
+    on = (facts["i94port"] == climate["port"]) & (facts["arrival_moy"] == climate["month"])
+    return facts.join(climate, on, "inner")
+
+
+def join_state_profile(facts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Arrivals joined to the profile rows of their stay state; unknown states keep NULL means."""
+    return facts.join(profile, facts["i94addr"] == profile["state_code"], "left")
+
+
 def enrich_arrivals(
     arrivals: DataFrame,
     airports: DataFrame,

@@ -45,6 +45,6 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The same statement over a table named enriched (DuckDB dialect).
-STATE_DEPARTURES_ORACLE_SQL = """
+STATE_DEPARTURES_OVER_ENRICHED_SQL = """
 SELECT stay_state, count(*) AS n, count(departure_date) AS departed FROM enriched GROUP BY stay_state
 """

@@ -5,7 +5,7 @@ import pytest
 from portolan.plans import analytic, audits, explore, reports, rollups
 from portolan.plans.analytic import enriched_with
 
-from oracle import duckdb_rows, normalise
+from duckdb_sql import duckdb_rows, normalise
 
 CASES = {
     "enriched_arrivals": (analytic.enriched_arrivals, analytic.ENRICHED_ARRIVALS_SQL),
@@ -26,7 +26,7 @@ CASES = {
     "null_profile": (audits.null_profile, enriched_with(audits.NULL_PROFILE_SQL)),
     "arrival_null_counts": (audits.arrival_null_counts, audits.ARRIVAL_NULL_COUNTS_SQL),
     "keyed_table_checks": (audits.keyed_table_checks, audits.KEYED_TABLE_CHECKS_SQL),
-    "state_departures": (explore.state_departures, enriched_with(explore.STATE_DEPARTURES_ORACLE_SQL)),
+    "state_departures": (explore.state_departures, enriched_with(explore.STATE_DEPARTURES_OVER_ENRICHED_SQL)),
     "arrivals_by_state_month": (rollups.arrivals_by_state_month, enriched_with(rollups.STATE_MONTH_SQL)),
     "missing_departures_by_visa": (rollups.missing_departures_by_visa, enriched_with(rollups.MISSING_DEPARTURES_SQL)),
     "monthly_country_counts": (rollups.monthly_country_counts, enriched_with(rollups.MONTH_COUNTRY_SQL)),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from portolan.operators.enrich import enrich_arrivals
 from portolan.plans.analytic import ENRICHED_ARRIVALS_SQL
 
-from oracle import normalise
+from duckdb_sql import normalise
 
 PORTS = st.sampled_from(["AAA", "BBB", "CCC", None])
 CITIES = st.sampled_from(["Alpha", "Beta", "Alpha ", None])
