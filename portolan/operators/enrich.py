@@ -122,11 +122,12 @@ def port_climate(
     A port's city is its airport municipality; any temperature row of that
     exact city name counts, whatever its country, so same-named cities in
     several countries all match.  Readings without a temperature (NULL or
-    NaN) or a country are skipped.  The airport side is bounded by the
-    airport lookup and is broadcast against the temperatures after a size
-    check; the year filter reaches the temperature scan.
+    NaN) or a country are skipped.  The year filter reaches the
+    temperature scan.  The join strategy is left to the planner, whose
+    size statistics broadcast the small airport side; the temperatures,
+    which grow with the data, are never broadcast.
     """
-    cities = bounded_broadcast(airport_cities(airports), broadcast_rows)
+    cities = airport_cities(airports)
     readings = (
         drop_missing(filter_year(temperatures, "dt", year), ["average_temperature", "country"])
         .select(
