@@ -22,12 +22,14 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's checkpoint folder, if one is set.
-
-    Used for derived lookups that are both size-checked and joined, so
-    their inputs are read once instead of once per use.  The checkpoint
-    also cuts their lineage: a lost executor re-reads them rather than
-    recomputing them.  Without a checkpoint folder ``df`` is returned as is.
+    """``df`` computed once and checkpointed to the session's checkpoint folder, if one is set.
+
+    Used for derived lookups that are both size-checked and joined: an
+    eager checkpoint computes and writes them in one job, so their inputs
+    are read once instead of once per use.  The checkpoint also cuts their
+    lineage: a lost executor re-reads them rather than recomputing them.
+    Without a checkpoint folder (``spark.checkpoint.dir``) ``df`` is
+    returned as is.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
