@@ -50,21 +50,34 @@ def landing_file_audit(arrivals: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct rows, late rows and its first and last receipt time.
 
     Rows equal in (cicid, source_file) are copies of one record, so the
-    distinct rows of a file are its distinct record numbers; the dedupe
-    shuffles two columns instead of whole rows.  A row is late when its
-    decoded arrival date falls in a month before the file's month.
+    distinct rows of a file are its distinct record numbers.  The counts,
+    late rows and receipt times are a per-file aggregate whose shuffle
+    carries one row per file per task; the distinct count is a separate
+    aggregate whose shuffle carries only (source_file, cicid) keys, after
+    map-side de-duplication.  Both results are bounded by the number of
+    files, so joining them is cheap.  A row is late when its decoded
+    arrival date falls in a month before the file's month.
     """
     year = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1).try_cast("int")
     month = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 2).try_cast("int")
     arrival = sas_date("arrdate")
     late = (F.year(arrival) * 12 + F.month(arrival)) < (year * 12 + month)
-    return arrivals.groupBy("source_file").agg(
+    per_file = arrivals.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("cicid").alias("distinct_rows"),
         F.count_if(late).alias("late_rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    distinct_rows = (
+        arrivals.select("source_file", "cicid")
+        .distinct()
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    joined = per_file.join(distinct_rows, per_file["source_file"].eqNullSafe(distinct_rows["source_file"]), "inner")
+    return joined.select(
+        per_file["source_file"], "row_count", "distinct_rows", "late_rows", "first_received", "last_received"
+    )
 
 
 def enrichment_rejects(

@@ -51,3 +51,17 @@ def test_rejects_bad_parameters(spark):
     df = spark.createDataFrame([("a",)], "k string")
     with pytest.raises(ValueError):
         heavy_hitters(df, "k", "n", support=0.01, eps=0.02)
+
+
+def test_registered_sketches_meet_their_bounds_on_lake_tables(spark, sf01):
+    from portolan.plans import analytic, sketches
+    from portolan.sources.tables import read_table
+
+    enriched = analytic.enriched_arrivals(spark, sf01)
+    exact = {r.stay_state: r["count"] for r in enriched.groupBy("stay_state").count().collect()}
+    got = {r.stay_state: r.visits_estimate for r in sketches.approx_top_states(spark, sf01).collect()}
+    check_bounds(got, exact, sum(exact.values()), sketches.SUPPORT, sketches.EPS)
+    arrivals = read_table(spark, sf01, "arrivals")
+    exact = {r.i94port: r["count"] for r in arrivals.groupBy("i94port").count().collect()}
+    got = {r.i94port: r.rows_estimate for r in sketches.approx_top_ports(spark, sf01).collect()}
+    check_bounds(got, exact, sum(exact.values()), sketches.SUPPORT, sketches.EPS)
