@@ -2,7 +2,7 @@
 
 A file's landing time is its modification time, when its last record
 arrived.  A run for cutoff day ``D`` takes the files under the landing
-prefix that finished landing before the end of ``D`` and that no committed
+prefix that finished landing before the end of ``D`` (UTC) and that no committed
 run took, enriches their rows and writes them as the table partition
 ``run_day=D``; then it commits by writing the list of files it took to the
 ledger partition ``run_day=D``.
@@ -21,6 +21,7 @@ as for any file read.
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
@@ -67,8 +68,9 @@ def run_day(
     (``portolan.streaming.enrich_stream.prepared_lookups``), built once
     for all runs of a year.
     """
-    end_of_day = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time())
-    candidates = landed_files(spark, landing_root, prefix).where(F.col("landed_at") < F.lit(end_of_day))
+    # End of the cutoff day in UTC, as epoch seconds, whatever the session time zone.
+    end_of_day = calendar.timegm((day + _dt.timedelta(days=1)).timetuple())
+    candidates = landed_files(spark, landing_root, prefix).where(F.col("landed_at").cast("long") < F.lit(end_of_day))
     new = candidates.join(read_ledger(spark, ledger_root).select("path"), "path", "left_anti")
     paths = [r.path for r in new.select("path").collect()]
     if not paths:
