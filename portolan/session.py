@@ -31,3 +31,21 @@ def build_session(app_name: str = "portolan", master: str | None = None, conf: d
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
+
+
+def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Shuffle and split sizes for a cluster of ``total_cores`` reading ``input_bytes``.
+
+    Scan splits of 256 MiB keep a task's input well inside executor memory;
+    the initial shuffle width is the larger of three tasks per core and one
+    task per 256 MiB of input, and adaptive execution coalesces it down to
+    about 128 MiB per partition at run time and splits skewed partitions.
+    """
+    split = 256 * 1024 * 1024
+    partitions = max(3 * total_cores, input_bytes // split + 1)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }

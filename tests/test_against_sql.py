@@ -1,5 +1,7 @@
 """Each query of one lake folder against its SQL statement, run in DuckDB."""
 
+import os
+
 import pytest
 
 from portolan.plans import analytic, audits, explore, reports, rollups
@@ -41,11 +43,13 @@ CASES = {
 ORDERED = {"report_origin_temperature", "report_top_states", "report_winter_tourists", "report_summer_students"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_sql(spark, sf01, name):
+def test_query_matches_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
     job, sql = CASES[name]
-    got = job(spark, sf01).collect()
-    want = duckdb_rows(sf01, sql)
+    got = job(spark, path).collect()
+    want = duckdb_rows(path, sql)
     assert normalise(got) == normalise(want)
     if name in ORDERED:
         assert [tuple(r) for r in got] == [tuple(r) for r in want]
