@@ -36,13 +36,15 @@ def build_session(app_name: str = "portolan", master: str | None = None, conf: d
 def cluster_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
     """Shuffle and split sizes for a cluster of ``total_cores`` reading ``input_bytes``.
 
-    Scan splits of 256 MiB keep a task's input well inside executor memory;
-    the initial shuffle width is the larger of three tasks per core and one
-    task per 256 MiB of input, and adaptive execution coalesces it down to
-    about 128 MiB per partition at run time and splits skewed partitions.
+    Scan splits of 256 MiB keep a task's input well inside executor memory.
+    Shuffles here carry partial aggregates or key columns, a small fraction
+    of the input, so the initial shuffle width is the larger of three tasks
+    per core and one task per 4 GiB of input, capped at 50,000 to bound
+    map-output metadata; adaptive execution coalesces it to about 128 MiB
+    per partition at run time and splits skewed partitions.
     """
     split = 256 * 1024 * 1024
-    partitions = max(3 * total_cores, input_bytes // split + 1)
+    partitions = min(max(3 * total_cores, input_bytes // (4 * 1024**3) + 1), 50_000)
     return {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(partitions),
