@@ -76,3 +76,12 @@ def test_enrichment_plan_keeps_the_fact_table_unshuffled(enriched):
 def test_dates_decode_in_output(enriched):
     first = enriched.where("stay_state = 'ZZ'").first()
     assert first.arrival_date == dt.date(2016, 4, 1) and first.departure_date == dt.date(2016, 4, 2)
+
+
+def test_null_gate_on_the_analytic_table(enriched):
+    from portolan.operators.quality import DataQualityError, check_not_null
+    from portolan.plans.publish import REQUIRED_COLUMNS
+
+    assert [r.null_count for r in check_not_null(enriched, REQUIRED_COLUMNS).collect()] == [0, 0, 0]
+    with pytest.raises(DataQualityError, match="departure_date returned 2 nulls"):
+        check_not_null(enriched, ["departure_date", "avg_population"])
