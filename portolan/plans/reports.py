@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portolan.plans.analytic import enriched_arrivals
 from portolan.operators.relational import (
@@ -28,7 +27,6 @@ from portolan.operators.relational import (
     filter_date_range,
     group_count,
     top_k,
-    top_k_per_group,
 )
 
 HOME_COUNTRY = "United States"
