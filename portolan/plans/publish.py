@@ -38,13 +38,15 @@ def build_analytic_table(
     lookup_paths: Mapping[str, str],
     out_path: str,
     prefix: str = LANDING_PREFIX,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Enrich every arrival file under ``prefix`` and write the analytic table at ``out_path``.
 
     ``lookup_paths`` maps ``airports``, ``demographics`` and ``temperatures``
-    to their delimited files.  Returns the written table, read back.
+    to their delimited files; ``fmt`` is the arrival files' format
+    (``parquet`` or ``sas7bdat``).  Returns the written table, read back.
     """
-    arrivals = scan_prefix(spark, landing_root, prefix)
+    arrivals = scan_prefix(spark, landing_root, prefix, fmt=fmt)
     lookups = {name: read_lookup(spark, name, lookup_paths[name]) for name in ("airports", "demographics", "temperatures")}
     enriched = enrich_arrivals(arrivals, lookups["airports"], lookups["demographics"], lookups["temperatures"])
     write_table(enriched, out_path)
