@@ -9,7 +9,7 @@ share of all rows does not create a straggler task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import sas_date
@@ -199,3 +199,24 @@ def landing_lag(arrivals: DataFrame) -> DataFrame:
             F.count_if(F.to_date("received_at") > F.last_day(arrival)).alias("after_month_end"),
         )
     )
+
+
+def resent_records(arrivals: DataFrame) -> DataFrame:
+    """Per landed file: records already delivered in an earlier file, and how much later they came.
+
+    Copies inside a file are collapsed first, to one row per (record, file)
+    with its first receipt, so the window over a record spans only the files
+    that hold it, however many copies they carry.  A record counts as
+    re-sent in a file when an earlier-received file already held it;
+    ``max_delay_hours`` is the longest gap between the two receipts.  Files
+    without re-sent records are not listed.
+    """
+    per_file = arrivals.groupBy("cicid", "source_file").agg(F.min("received_at").alias("received"))
+    earlier = Window.partitionBy("cicid").orderBy("received", "source_file")
+    seen = per_file.withColumn("first_received", F.first("received").over(earlier))
+    resent = seen.where(F.col("received") > F.col("first_received"))
+    delay_hours = F.timestamp_diff("MICROSECOND", F.col("first_received"), F.col("received")) / 3.6e9
+    return resent.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("resent_records"),
+        F.max(delay_hours).alias("max_delay_hours"),
+    )

@@ -78,6 +78,11 @@ def landing_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return D.landing_lag(read_table(spark, folder, "arrivals"))
 
 
+def resent_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records each landed file delivers again after an earlier file, with the longest delay."""
+    return D.resent_records(read_table(spark, folder, "arrivals"))
+
+
 def state_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """State codes listed under more than one state name."""
     return D.state_code_conflicts(read_table(spark, folder, "demographics"))
@@ -267,6 +272,19 @@ FROM decoded WHERE arrival_date IS NOT NULL
 GROUP BY year(arrival_date), month(arrival_date)
 """
 
+# Records delivered again in a later file, per file.
+RESENT_RECORDS_SQL = """
+WITH per_file AS (
+    SELECT cicid, source_file, min(received_at) AS received FROM arrivals GROUP BY cicid, source_file
+),
+seen AS (
+    SELECT *, min(received) OVER (PARTITION BY cicid) AS first_received FROM per_file
+)
+SELECT source_file, count(*) AS resent_records,
+       max(epoch_us(received) - epoch_us(first_received)) / 3.6e9 AS max_delay_hours
+FROM seen WHERE received > first_received GROUP BY source_file
+"""
+
 # State codes under two or more state names.
 STATE_CODE_CONFLICTS_SQL = """
 SELECT state_code, count(DISTINCT state) AS state_names, count(*) AS demographic_rows

@@ -89,3 +89,17 @@ def test_landing_file_audit(spark):
     got = {r.source_file: tuple(r)[1:] for r in D.landing_file_audit(df).collect()}
     assert got["i94/2016/04/i94_201604_sub0_p000.sas7bdat"] == (4, 3, 1, dt.datetime(2016, 5, 2, 10), dt.datetime(2016, 5, 2, 12))
     assert got["i94/2016/05/i94_201605_resend_p000.sas7bdat"] == (1, 1, 1, dt.datetime(2016, 6, 9, 8), dt.datetime(2016, 6, 9, 8))
+
+
+def test_resent_records(spark):
+    rows = [
+        (1, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),
+        (1, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),
+        (2, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 11)),
+        (1, "i94/2016/05/i94_201605_resend_p000.sas7bdat", dt.datetime(2016, 6, 2, 10, 30)),
+        (1, "i94/2016/05/i94_201605_resend_p000.sas7bdat", dt.datetime(2016, 6, 2, 10, 30)),
+        (3, "i94/2016/05/i94_201605_resend_p000.sas7bdat", dt.datetime(2016, 6, 2, 11)),
+    ]
+    df = spark.createDataFrame(rows, "cicid bigint, source_file string, received_at timestamp_ntz")
+    got = [tuple(r) for r in D.resent_records(df).collect()]
+    assert got == [("i94/2016/05/i94_201605_resend_p000.sas7bdat", 1, 31 * 24 + 0.5)]
