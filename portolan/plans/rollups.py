@@ -12,7 +12,7 @@ Each ``*_SQL`` constant states the same result over a table named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import month_of_year
@@ -89,6 +89,25 @@ def monthly_origin_temperature(enriched: DataFrame, k: int = 5) -> DataFrame:
     ).select("month", "top_rank", "origin_country", "origin_avg_temperature", "count_country")
 
 
+def port_month_shares(enriched: DataFrame) -> DataFrame:
+    """Rows per (port, month of arrival) and each month's share of the port's year.
+
+    The share is a window over the aggregated rows of a port, at most
+    twelve, so a port holding a large part of all arrivals costs no more
+    than any other.  A month missing for a port had no climate match.
+    """
+    counts = enriched.groupBy("origin_airport_code", month_of_year("arrival_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+    year = Window.partitionBy("origin_airport_code")
+    return counts.withColumn("year_share", F.col("visits") / F.sum("visits").over(year))
+
+
+def port_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's enriched rows per month and the month's share of the port's year."""
+    return port_month_shares(enriched_arrivals(spark, folder))
+
+
 def stay_lengths(enriched: DataFrame) -> DataFrame:
     """Per visa_code: rows with a departure, their mean and longest stay in days, and departures before arrival.
 
@@ -153,6 +172,13 @@ SELECT stay_state, CAST(month(arrival_date) AS INTEGER) AS month,
 FROM enriched GROUP BY stay_state, month(arrival_date)
 """
 
+# Rows per port and month with the month's share of the port's year.
+PORT_SEASONALITY_SQL = """
+SELECT origin_airport_code, CAST(month(arrival_date) AS INTEGER) AS month, count(*) AS visits,
+       count(*) / sum(count(*)) OVER (PARTITION BY origin_airport_code) AS year_share
+FROM enriched GROUP BY origin_airport_code, month(arrival_date)
+"""
+
 # Stay lengths per visa code.
 STAY_LENGTH_SQL = """
 SELECT visa_code, count(departure_date) AS departed,

@@ -36,6 +36,7 @@ CASES = {
     "port_traffic": (rollups.port_traffic, enriched_with(rollups.PORT_TRAFFIC_SQL)),
     "top_countries_per_visa": (rollups.top_countries_per_visa, enriched_with(rollups.TOP_COUNTRIES_PER_VISA_SQL)),
     "stay_length_by_visa": (rollups.stay_length_by_visa, enriched_with(rollups.STAY_LENGTH_SQL)),
+    "port_seasonality": (rollups.port_seasonality, enriched_with(rollups.PORT_SEASONALITY_SQL)),
     "landing_lag_by_month": (audits.landing_lag_by_month, audits.LANDING_LAG_SQL),
     "resent_records": (audits.resent_records, audits.RESENT_RECORDS_SQL),
     "monthly_origin_temperature_top": (rollups.monthly_origin_temperature_top, enriched_with(rollups.MONTHLY_ORIGIN_TEMPERATURE_SQL)),
