@@ -3,16 +3,15 @@
 A file's landing time is its modification time, when its last record
 arrived.  A run for cutoff day ``D`` takes the files under the landing
 prefix that finished landing before the end of ``D`` (UTC) and that no committed
-run took, enriches their rows and writes them as the table partition
-``run_day=D``; then it commits by writing the list of files it took to the
-ledger partition ``run_day=D``.
-
-* A failed run leaves no committed output: its partition, if any, is not
-  in the ledger, and readers only see ledger-committed partitions.  Its
-  files stay unprocessed, so the next run of any day takes them.
+run took, enriches their rows and writes them as a new attempt partition
+``run_day=D/attempt=<id>``; then it commits by writing the list of files it
+took to the ledger under the same partition.
+
+* Nothing is overwritten or deleted: every attempt writes fresh paths.
+* A failed run leaves no visible output: its attempt, if written, is not in
+  the ledger, and readers only see ledger-committed attempts.  Its files
+  stay unprocessed, so the next run of any day takes them.
 * Repeating a committed run finds no new files and writes nothing.
-* Re-running a failed day overwrites its own partition with the same
-  rows, so nothing is counted twice.
 
 File listing is a Spark job over file metadata (``binaryFile`` without its
 content column); only the paths of the run's new files reach the driver,
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from portolan.operators.enrich import ANALYTIC_COLUMNS, enrich_with
 from portolan.sources.landing import ARRIVAL_SOURCE_SCHEMA, LANDING_PREFIX, prefix_glob
 
-LEDGER_SCHEMA = "path string, run_day date"
+LEDGER_SCHEMA = "path string, run_day date, attempt string"
 
 
 def landed_files(spark: SparkSession, landing_root: str, prefix: str = LANDING_PREFIX) -> DataFrame:
@@ -77,14 +77,19 @@ def run_day(
         return 0
     arrivals = spark.read.schema(ARRIVAL_SOURCE_SCHEMA).parquet(*paths)
     enriched = enrich_with(arrivals, climate, profile, broadcast_rows=None)
-    enriched.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/run_day={day.isoformat()}")
+    partition = f"run_day={day.isoformat()}/attempt=a{uuid.uuid4().hex}"
+    enriched.write.parquet(f"{table_root.rstrip('/')}/{partition}")
     taken = spark.createDataFrame([(p,) for p in paths], "path string")
-    taken.write.mode("overwrite").parquet(f"{ledger_root.rstrip('/')}/run_day={day.isoformat()}")
+    taken.write.parquet(f"{ledger_root.rstrip('/')}/{partition}")
     return len(paths)
 
 
 def read_incremental_table(spark: SparkSession, table_root: str, ledger_root: str) -> DataFrame:
-    """The analytic rows of every committed run."""
-    committed = read_ledger(spark, ledger_root).select("run_day").distinct()
+    """The analytic rows of every committed run attempt.
+
+    Committed attempts number at most one per run day, so the set joined
+    against the table is bounded by the days the job has run.
+    """
+    committed = read_ledger(spark, ledger_root).select("run_day", "attempt").distinct()
     table = spark.read.parquet(table_root)
-    return table.join(F.broadcast(committed), "run_day", "left_semi").select(*ANALYTIC_COLUMNS)
+    return table.join(F.broadcast(committed), ["run_day", "attempt"], "left_semi").select(*ANALYTIC_COLUMNS)
