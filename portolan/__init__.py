@@ -6,8 +6,9 @@ analytic table, gates that table on data quality, and answers questions
 about visitors by country, state, season and visa type.
 
 Every operator is a plain function over DataFrames that leaves planning
-and execution to Spark.  Only readers, writers and the raising quality
-gates run actions.
+and execution to Spark.  Actions run only in readers, writers, the raising
+quality gates, and the size checks (and checkpoints) of lookups that are
+about to be broadcast, which touch lookup-sized data only.
 """
 
 from portolan.functions.dates import month_of_year, sas_date
