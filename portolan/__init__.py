@@ -1,7 +1,7 @@
 """portolan: batch and streaming analytics over visitor-arrival records on Spark.
 
-The library turns landed arrival records (SAS, CSV or Parquet) and three
-lookups (airports, city demographics, city temperatures) into one flat
+The library turns landed arrival records (SAS7BDAT or Parquet) and three
+lookups (airports, city demographics, city temperatures; CSV or Parquet) into one flat
 analytic table, gates that table on data quality, and answers questions
 about visitors by country, state, season and visa type.
 
