@@ -10,7 +10,9 @@ chunk, never a whole file; rows leave as Arrow batches.
 Numbers are SAS doubles; declared ``bigint`` columns are cast, and declared
 ``timestamp_ntz`` or ``date`` columns are decoded from SAS seconds or days.
 Blank strings are missing values in SAS and arrive as NULL, as do SAS
-missing numbers.
+missing numbers; trailing blanks are not stored.  Text is decoded with
+``encoding`` (``"infer"`` takes the encoding named in the file header).
+RLE- and RDC-compressed files are decoded as well as plain ones.
 """
 
 from __future__ import annotations
