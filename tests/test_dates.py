@@ -44,3 +44,22 @@ def test_decode_is_a_native_expression(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.schema["d"].dataType.simpleString() == "date"
     assert F.col("x") is not None
+
+
+def test_sas_date_matches_python_date_arithmetic(spark):
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.one_of(st.floats(-716000, 2937000), st.just(math.nan)), min_size=1, max_size=50))
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+        got = dict(df.select("i", sas_date("x").alias("d")).collect())
+        for i, x in enumerate(values):
+            if math.isnan(x) or x < -715509 or x >= 2936550:
+                want = None
+            else:
+                want = dt.date(1960, 1, 1) + dt.timedelta(days=math.floor(x))
+            assert got[i] == want, (x, got[i], want)
+
+    check()

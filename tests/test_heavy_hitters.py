@@ -65,3 +65,20 @@ def test_registered_sketches_meet_their_bounds_on_lake_tables(spark, sf01):
     exact = {r.i94port: r["count"] for r in arrivals.groupBy("i94port").count().collect()}
     got = {r.i94port: r.rows_estimate for r in sketches.approx_top_ports(spark, sf01).collect()}
     check_bounds(got, exact, sum(exact.values()), sketches.SUPPORT, sketches.EPS)
+
+
+def test_bounds_hold_on_random_key_lists(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.sampled_from([f"k{i}" for i in range(40)]))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(keys, min_size=1, max_size=400), st.integers(1, 7))
+    def check(values, parts):
+        df = spark.createDataFrame([(k,) for k in values], "k string").repartition(parts)
+        support, eps = 0.1, 0.05
+        got = {r.k: r.n for r in heavy_hitters(df, "k", "n", support, eps, fan_in=2).collect()}
+        check_bounds(got, brute_force(values), len(values), support, eps)
+
+    check()
