@@ -78,6 +78,7 @@ def test_code_conflicts(spark):
 
 
 def test_landing_file_audit(spark):
+    # Made-up landed records: a copy, a late record, a missing arrival date and a re-sent file.
     rows = [
         (1, 20545.0, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),
         (1, 20545.0, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),
@@ -92,6 +93,7 @@ def test_landing_file_audit(spark):
 
 
 def test_resent_records(spark):
+    # Made-up records: record 1 is copied inside a file and delivered again in a later resend file.
     rows = [
         (1, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),
         (1, "i94/2016/04/i94_201604_sub0_p000.sas7bdat", dt.datetime(2016, 5, 2, 10)),

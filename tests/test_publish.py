@@ -34,6 +34,7 @@ def test_publish_writes_audits_and_refuses_a_second_write(spark, sf001, scratch)
 
 def test_failed_audit_leaves_the_table(spark, scratch):
     out = os.path.join(scratch, "dirty")
+    # Made-up analytic rows with a missing arrival date and a missing port.
     rows = [(None, "NSC", "CA"), ("2016-04-01", None, "CA")]
     write_table(spark.createDataFrame(rows, "arrival_date string, origin_airport_code string, stay_state string"), out)
     with pytest.raises(DataQualityError, match="arrival_date returned 1"):

@@ -15,6 +15,7 @@ from portolan.operators.quality import (
 
 @pytest.fixture(scope="module")
 def dirty(spark):
+    # Made-up arrival rows with NULL, NaN and empty values and one repeated row.
     rows = [
         (1, 20545.0, "CA", "M"),
         (2, None, "NY", None),
