@@ -3,7 +3,9 @@
 Nothing here is required: every function in the library takes a session
 and works with any configuration.  These settings are what the jobs assume
 for large inputs: adaptive execution (runtime coalescing of small shuffle
-partitions and splitting of skewed ones), a UTC session clock, and no UI.
+partitions and splitting of skewed ones), a UTC session clock, no UI, and
+Spark's own removal of checkpoints (of per-job lookups) once nothing
+references them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
