@@ -1,7 +1,7 @@
 """The analytic table as a job over one lake folder, and its SQL statement.
 
-``ENRICHED_ARRIVALS_SQL`` states the same result in the two-branch form the
-table was first specified in: arrivals joined to state means, and
+``ENRICHED_ARRIVALS_SQL`` states the same result in a two-branch form:
+arrivals joined to state means, and
 separately arrivals joined to airports and then to readings, the two
 branches joined back on (arrival date, port).  It serves as an independent
 statement of the table for tests: the job computes it in one pass (see
