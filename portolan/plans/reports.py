@@ -89,6 +89,22 @@ def summer_students_report(enriched: DataFrame, k: int = 5) -> DataFrame:
     return foreign_country_report(enriched, STUDENT, *SUMMER, k=k)
 
 
+def reports_over_table(spark: SparkSession, table_path: str) -> dict[str, DataFrame]:
+    """The four reports over a published analytic table.
+
+    Each report scans only the columns it groups or filters on, so after
+    one publish the reports cost a pruned scan each instead of an
+    enrichment each.
+    """
+    table = spark.read.parquet(table_path)
+    return {
+        "origin_temperature": origin_temperature_report(table),
+        "top_states": top_states_report(table),
+        "winter_tourists": winter_tourists_report(table),
+        "summer_students": summer_students_report(table),
+    }
+
+
 def report_origin_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Top five foreign (country, temperature) groups among April 2016 arrivals."""
     return origin_temperature_report(enriched_arrivals(spark, folder))

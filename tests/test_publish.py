@@ -65,3 +65,15 @@ def test_batch_job_from_landing_zone(spark, sf001, scratch):
         "demographics": (read_lake_table(spark, sf001, "demographics").count(), 12),
         "temperatures": (read_lake_table(spark, sf001, "temperatures").count(), 7),
     }
+
+
+def test_reports_over_the_published_table(spark, sf001, scratch):
+    from portolan.plans import reports
+
+    out = os.path.join(scratch, "analytic")
+    publish_and_audit(spark, sf001, out)
+    over_table = {name: [tuple(r) for r in df.collect()] for name, df in reports.reports_over_table(spark, out).items()}
+    assert over_table["top_states"] == [tuple(r) for r in reports.report_top_states(spark, sf001).collect()]
+    assert over_table["origin_temperature"] == [tuple(r) for r in reports.report_origin_temperature(spark, sf001).collect()]
+    assert over_table["winter_tourists"] == [tuple(r) for r in reports.report_winter_tourists(spark, sf001).collect()]
+    assert over_table["summer_students"] == [tuple(r) for r in reports.report_summer_students(spark, sf001).collect()]
