@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.enrich import ANALYTIC_COLUMNS, enrich_with
+from portolan.operators.relational import bounded_broadcast
 from portolan.sources.landing import ARRIVAL_SOURCE_SCHEMA, LANDING_PREFIX, prefix_glob
 
 LEDGER_SCHEMA = "path string, run_day date, attempt string"
@@ -87,9 +88,9 @@ def run_day(
 def read_incremental_table(spark: SparkSession, table_root: str, ledger_root: str) -> DataFrame:
     """The analytic rows of every committed run attempt.
 
-    Committed attempts number at most one per run day, so the set joined
-    against the table is bounded by the days the job has run.
+    Committed attempts grow with the runs, not the data; they are broadcast
+    after the usual size check.
     """
     committed = read_ledger(spark, ledger_root).select("run_day", "attempt").distinct()
     table = spark.read.parquet(table_root)
-    return table.join(F.broadcast(committed), ["run_day", "attempt"], "left_semi").select(*ANALYTIC_COLUMNS)
+    return table.join(bounded_broadcast(committed), ["run_day", "attempt"], "left_semi").select(*ANALYTIC_COLUMNS)
