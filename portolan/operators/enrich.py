@@ -32,6 +32,8 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,9 +171,12 @@ def enrich_with(
     climate: DataFrame,
     profile: DataFrame,
     broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Join arrivals to prepared climate and profile lookups; see ``enrich_arrivals``.
 
+    ``extra_columns`` are arrival columns carried through after the
+    analytic columns, for questions the analytic table does not answer.
     With ``broadcast_rows=None`` the lookups are taken as already
     size-checked and hinted (see
     ``portolan.streaming.enrich_stream.prepared_lookups``).
@@ -194,6 +199,7 @@ def enrich_with(
         F.col("country").alias("origin_country"),
         *[F.col(name) for name in PROFILE_MEANS.values()],
         F.col("avg_temperature").alias("origin_avg_temperature"),
+        *[F.col(name) for name in extra_columns],
     )
 
 
@@ -219,17 +225,18 @@ def enrich_arrivals(
     temperatures: DataFrame,
     year: int = CLIMATE_YEAR,
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The analytic table: one row per arrival, profile row and climate match.
 
     An arrival without a stay state, an arrival date, or a climate match for
     its port and month is dropped.  An unknown state keeps the row with NULL
-    means.  The columns are ``ANALYTIC_COLUMNS``.
+    means.  The columns are ``ANALYTIC_COLUMNS``, then ``extra_columns``.
     """
     climate, profile = enrichment_lookups(airports, demographics, temperatures, year, broadcast_rows)
     climate = bounded_broadcast(materialize(climate), broadcast_rows)
     profile = bounded_broadcast(profile, broadcast_rows)
-    return enrich_with(arrivals, climate, profile, broadcast_rows=None)
+    return enrich_with(arrivals, climate, profile, broadcast_rows=None, extra_columns=extra_columns)
 
 
 def enrich_arrivals_two_branch(

@@ -79,6 +79,16 @@ WHERE m.average_temperature IS NOT NULL AND NOT isnan(m.average_temperature)
 """
 
 
+def enriched_with_birth_year_sql() -> str:
+    """``ENRICHED_ARRIVALS_SQL`` with the arrival's ``biryear`` carried as a last column."""
+    visits = "        i94mon, i94visa, i94port, i94addr\n    FROM arrivals"
+    final = "       m.average_temperature AS origin_avg_temperature\nFROM with_profile w"
+    assert visits in ENRICHED_ARRIVALS_SQL and final in ENRICHED_ARRIVALS_SQL
+    return ENRICHED_ARRIVALS_SQL.replace(visits, "        i94mon, i94visa, i94port, i94addr, biryear\n    FROM arrivals").replace(
+        final, "       m.average_temperature AS origin_avg_temperature,\n       w.biryear\nFROM with_profile w"
+    )
+
+
 def enriched_with(body: str) -> str:
     """SQL text that runs ``body`` over the analytic table named ``enriched``."""
     return f"WITH enriched AS ({ENRICHED_ARRIVALS_SQL})\n{body}"

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import month_of_year
+from portolan.operators.enrich import enrich_arrivals
 from portolan.operators.relational import filter_codes, top_k_per_group
 from portolan.plans.analytic import enriched_arrivals
 from portolan.plans.reports import HOME_COUNTRY, TOURISM
+from portolan.sources.tables import read_inputs
 
 
 def state_month_counts(enriched: DataFrame) -> DataFrame:
@@ -108,6 +110,26 @@ def port_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return port_month_shares(enriched_arrivals(spark, folder))
 
 
+# Year the visitors' ages are counted at: the arrivals' year.
+AGE_YEAR = 2016
+
+
+def age_bands(enriched: DataFrame, year: int = AGE_YEAR) -> DataFrame:
+    """Rows per (visa_code, ten-year age band) from the birth year carried with each row.
+
+    The band is the age in ``year`` rounded down to a multiple of ten; a
+    missing birth year (NULL or NaN) gives a NULL band of its own.
+    """
+    age = F.lit(year) - F.col("biryear")
+    band = F.when(F.col("biryear").isNotNull() & ~F.isnan("biryear"), (F.floor(age / 10) * 10).cast("int"))
+    return enriched.groupBy("visa_code", band.alias("age_band")).agg(F.count(F.lit(1)).alias("visits"))
+
+
+def visitor_ages_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows per visa category and ten-year age band of the visitor."""
+    return age_bands(enrich_arrivals(*read_inputs(spark, folder), extra_columns=["biryear"]))
+
+
 def stay_lengths(enriched: DataFrame) -> DataFrame:
     """Per visa_code: rows with a departure, their mean and longest stay in days, and departures before arrival.
 
@@ -179,6 +201,15 @@ SELECT origin_airport_code, CAST(month(arrival_date) AS INTEGER) AS month, count
 FROM enriched GROUP BY origin_airport_code, month(arrival_date)
 """
 
+# Rows per visa code and ten-year age band, over the enriched rows with birth year.
+AGE_BANDS_BODY_SQL = """
+SELECT visa_code,
+       CASE WHEN biryear IS NOT NULL AND NOT isnan(biryear)
+            THEN CAST(floor((2016 - biryear) / 10) * 10 AS INTEGER) END AS age_band,
+       count(*) AS visits
+FROM enriched GROUP BY ALL
+"""
+
 # Stay lengths per visa code.
 STAY_LENGTH_SQL = """
 SELECT visa_code, count(departure_date) AS departed,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from portolan.plans import analytic, audits, explore, reports, rollups
-from portolan.plans.analytic import enriched_with
+from portolan.plans.analytic import enriched_with, enriched_with_birth_year_sql
 
 from duckdb_sql import duckdb_rows, normalise
 
@@ -37,6 +37,8 @@ CASES = {
     "top_countries_per_visa": (rollups.top_countries_per_visa, enriched_with(rollups.TOP_COUNTRIES_PER_VISA_SQL)),
     "stay_length_by_visa": (rollups.stay_length_by_visa, enriched_with(rollups.STAY_LENGTH_SQL)),
     "port_seasonality": (rollups.port_seasonality, enriched_with(rollups.PORT_SEASONALITY_SQL)),
+    "visitor_ages_by_visa": (rollups.visitor_ages_by_visa,
+                             f"WITH enriched AS ({enriched_with_birth_year_sql()})\n{rollups.AGE_BANDS_BODY_SQL}"),
     "landing_lag_by_month": (audits.landing_lag_by_month, audits.LANDING_LAG_SQL),
     "resent_records": (audits.resent_records, audits.RESENT_RECORDS_SQL),
     "monthly_origin_temperature_top": (rollups.monthly_origin_temperature_top, enriched_with(rollups.MONTHLY_ORIGIN_TEMPERATURE_SQL)),
