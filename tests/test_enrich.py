@@ -98,3 +98,12 @@ def test_two_branch_plan_gives_the_same_rows(edge, spark, sf01):
     assert collections.Counter(map(tuple, enrich_arrivals_two_branch(*inputs).collect())) == collections.Counter(
         map(tuple, enrich_arrivals(*inputs).collect())
     )
+
+
+def test_extra_columns_ride_along_without_changing_rows(edge):
+    carried = enrich_arrivals(*edge, extra_columns=["biryear", "gender"])
+    assert carried.columns == ANALYTIC_COLUMNS + ["biryear", "gender"]
+    assert collections.Counter(tuple(r)[:13] for r in carried.collect()) == collections.Counter(
+        map(tuple, enrich_arrivals(*edge).collect())
+    )
+    assert {(r.biryear, r.gender) for r in carried.collect()} == {(1980.0, "F")}
