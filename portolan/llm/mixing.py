@@ -140,3 +140,17 @@ def mix_sources(
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     taken = F.least(rounds * F.col("size") + part, F.col("size") * max_repeat).cast("bigint")
     return placed.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), "quota_blocks")
+
+
+def repeat_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **mixture) -> DataFrame:
+    """``docs``, all columns, each row as often as the mixture takes it.
+
+    A document that the mixture takes in part comes whole if at least half
+    of that round is taken.  Documents without words are not taken.
+    """
+    taken = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **mixture)
+    rounds = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    times = taken.where(F.col("size") > 0).groupBy("doc_id").agg(F.max(rounds).alias("_times")).where("_times > 0")
+    times = times.select(F.col("doc_id").alias("_taken_id"), "_times")
+    repeated = docs.join(times, docs[id_col] == times["_taken_id"])
+    return repeated.withColumn("_round", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portolan.llm.bpe import decode_ids, encode_text, read_rank_file
 from portolan.llm.exact_dedup import exact_duplicates
 from portolan.llm.jaccard_join import similar_documents
+from portolan.llm.language import fit_language_field, language_of
 from portolan.llm.mixing import mix_sources
 from portolan.sources.tables import read_table
 
@@ -23,3 +26,26 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of each document so that sources weigh 3, 1, 2 in turn and none repeats more than twice."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones; the rest are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    field = fit_language_field(docs.where(~held_out))
+    labelled = docs.select("doc_id", held_out.alias("held_out"), language_of(spark, field, F.col("text")).alias("found"))
+    return labelled.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of each document's token ids and of the text they decode to."""
+    ranks = read_rank_file()
+    docs = read_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", encode_text(spark, ranks, F.col("text")).alias("ids"))
+    decoded = encoded.withColumn("decoded", decode_ids(spark, ranks, F.col("ids")))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
