@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.bpe import decode_ids, encode_text, read_rank_file
 from portolan.llm.exact_dedup import exact_duplicates
+from portolan.llm.imatch import compare_with_next
 from portolan.llm.jaccard_join import similar_documents
 from portolan.llm.language import fit_language_field, language_of
 from portolan.llm.mixing import mix_sources
@@ -49,3 +50,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how near it is to that of an edited copy and of the next document."""
+    return compare_with_next(read_table(spark, folder, "documents"))
