@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from portolan.llm.bpe import decode_ids, encode_text, read_rank_file
 from portolan.llm.exact_dedup import exact_duplicates
+from portolan.llm.html import extract_pages
 from portolan.llm.imatch import compare_with_next
 from portolan.llm.jaccard_join import similar_documents
 from portolan.llm.language import fit_language_field, language_of
 from portolan.llm.mixing import mix_sources
+from portolan.llm.quality import rate_documents
 from portolan.sources.tables import read_table
 
 
@@ -55,3 +57,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how near it is to that of an edited copy and of the next document."""
     return compare_with_next(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough to train on, judged by their text, their source and its languages."""
+    return rate_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, folder, "pages"))
