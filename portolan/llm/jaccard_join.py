@@ -24,7 +24,6 @@ blocks meet in a task of their own.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.components import components
+from portolan.llm.recurring import recurring, send
 from portolan.llm.shared import HashedWords, ascii_lower, mix, settle, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -46,7 +46,6 @@ COUNTED_RANGE = 0.4
 BLOCK_SHINGLES = 200_000
 ORDERS = 3
 
-_MANY = np.uint16(0xFFFF)
 _BLOCK_DOCS = 0xFFFE
 _BLOCK_HASHES = 4_000_000
 
@@ -70,38 +69,18 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[bytes]:
 
 
 def _send(slots: int, length: int):
-    """Map side of the support filter: a block of documents tells each owner which shingles it holds."""
+    """A block of documents tells the owners which shingles of the counted range it holds."""
     limit = np.uint64(int(COUNTED_RANGE * 2**64))
 
-    def block_rows(name: str, ids: list, sizes: list, sets: list) -> Iterator[pa.RecordBatch]:
-        held = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-        doc = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
-        order = np.argsort(held, kind="stable")
-        held, doc = held[order], doc[order]
-        first = np.ones(len(held), bool)
-        first[1:] = held[1:] != held[:-1]
-        several = ~first
-        several[:-1] |= ~first[1:]
-        within = np.bincount(doc[several], minlength=len(ids))
+    def block(name: str, ids: list, sizes: list, sets: list) -> pa.RecordBatch:
         counted = np.array([len(s) for s in sets])
-        doc[several] = _MANY  # known to be shared, so no answer is needed
-        held, doc = held[first], doc[first]
-        slot = (held % np.uint64(slots)).astype(np.int32)
-        order = np.argsort(slot, kind="stable")
-        held, doc, slot = (held[order] >> np.uint64(32)).astype(np.uint32), doc[order], slot[order]
-        cuts = np.searchsorted(slot, np.arange(slots + 1))
-        used = [i for i in range(slots) if cuts[i] < cuts[i + 1]]
-        home = xxhash.xxh32_intdigest(name) % slots
-        table = np.stack([np.array(ids, np.int64), np.array(sizes, np.int64), counted - within]).tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([*used, home], pa.int32()),
-                pa.array([name] * (len(used) + 1)),
-                pa.array([*[held[cuts[i] : cuts[i + 1]].tobytes() for i in used], table], pa.binary()),
-                pa.array([*[doc[cuts[i] : cuts[i + 1]].tobytes() for i in used], None], pa.binary()),
-            ],
-            ["slot", "block", "held", "doc"],
-        )
+        doc = np.repeat(np.arange(len(sets), dtype=np.uint16), counted)
+
+        def facts(here: np.ndarray) -> bytes:
+            alone = counted - np.bincount(doc[here], minlength=len(ids))
+            return np.stack([np.array(ids, np.int64), np.array(sizes, np.int64), alone]).tobytes()
+
+        return send(name, slots, np.concatenate(sets), doc, facts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, number = HashedWords(), TaskContext.get().partitionId(), 0
@@ -114,68 +93,22 @@ def _send(slots: int, length: int):
                 sets.append(found[: np.searchsorted(found, limit)])
                 total += len(sets[-1])
                 if len(ids) == _BLOCK_DOCS or total >= _BLOCK_HASHES:
-                    yield from block_rows(f"{part}-{number}", ids, sizes, sets)
+                    yield block(f"{part}-{number}", ids, sizes, sets)
                     ids, sizes, sets, total, number = [], [], [], 0, number + 1
         if ids:
-            yield from block_rows(f"{part}-{number}", ids, sizes, sets)
+            yield block(f"{part}-{number}", ids, sizes, sets)
 
     return run
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Owner side: per block, how many shingles of each document also occur in other blocks."""
-    slots: dict[int, list] = defaultdict(list)
-    names = ["block", "doc", "n"]
-    for batch in batches:
-        tables = []
-        for slot, block, held, doc in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if doc is None:
-                tables.append((block, held))
-            else:
-                slots[slot].append((block, np.frombuffer(held, np.uint32), np.frombuffer(doc, np.uint16)))
-        if tables:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in tables]), pa.array([None] * len(tables), pa.binary()), pa.array([t for _, t in tables], pa.binary())],
-                names,
-            )
-    for slot in list(slots):
-        parts = slots.pop(slot)
-        held = np.concatenate([p[1] for p in parts])
-        order = np.argsort(held, kind="stable")
-        same = held[order][1:] == held[order][:-1]
-        shared = np.zeros(len(held), bool)
-        shared[order[1:][same]] = True
-        shared[order[:-1][same]] = True
-        rows, start = [], 0
-        for block, own, doc in parts:
-            hit = doc[shared[start : start + len(own)] & (doc != _MANY)]
-            start += len(own)
-            if len(hit):
-                docs, counts = np.unique(hit, return_counts=True)
-                rows.append((block, docs.tobytes(), counts.astype(np.uint32).tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.binary(), pa.binary()), strict=True)], names)
-
-
 def _judge(percent: int):
-    """Add up the answers of each block and tell which documents may have a partner."""
+    """Tell which documents of a block may have a partner."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, answers = {}, defaultdict(list)
-        for batch in batches:
-            for block, doc, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if doc is None:
-                    tables[block] = np.frombuffer(n, np.int64).reshape(3, -1)
-                else:
-                    answers[block].append((np.frombuffer(doc, np.uint16), np.frombuffer(n, np.uint32)))
-        for block, (ids, sizes, alone) in tables.items():
-            alone = alone.copy()
-            for doc, n in answers.pop(block, ()):
-                alone[doc] -= n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(sizes), pa.array((sizes > 0) & (alone <= _missing(sizes, percent)))],
-                ["doc_id", "n_shingles", "may_link"],
-            )
+    def run(facts: bytes, shared: np.ndarray) -> pa.RecordBatch:
+        ids, sizes, alone = np.frombuffer(facts, np.int64).reshape(3, -1)
+        alone = alone - np.bincount(shared, minlength=len(ids))
+        may_link = (sizes > 0) & (alone <= _missing(sizes, percent))
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(may_link)], ["doc_id", "n_shingles", "may_link"])
 
     return run
 
@@ -290,11 +223,8 @@ def similar_documents(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), ascii_lower(F.col(text_col)).alias("body")
     )
-    told = texts.mapInArrow(_send(slots, shingle_words), "slot int, block string, held binary, doc binary")
-    told = told.repartition(slots, "slot").mapInArrow(_answer, "block string, doc binary, n binary")
-    judged = settle(
-        told.repartition(slots, "block").mapInArrow(_judge(min_percent), "doc_id bigint, n_shingles bigint, may_link boolean")
-    )
+    schema = "doc_id bigint, n_shingles bigint, may_link boolean"
+    judged = settle(recurring(texts, slots, _send(slots, shingle_words), np.uint16, _judge(min_percent), schema))
     left = texts.join(judged.where("may_link").select("doc_id"), "doc_id", "left_semi")
     sets = settle(left.mapInArrow(_sets(shingle_words), "doc_id bigint, set_key binary, held array<bigint>"))
     classes = settle(sets.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("held").alias("held")))

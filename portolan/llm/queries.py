@@ -13,6 +13,7 @@ from portolan.llm.jaccard_join import similar_documents
 from portolan.llm.language import fit_language_field, language_of
 from portolan.llm.mixing import mix_sources
 from portolan.llm.quality import rate_documents
+from portolan.llm.recompression import remove_repeats
 from portolan.sources.tables import read_table
 
 
@@ -67,3 +68,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(read_table(spark, folder, "pages"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages of 20 or more words that occur earlier are removed."""
+    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
