@@ -133,7 +133,7 @@ def _send_windows(slots: int, window: int):
         first = np.ones(len(held), bool)
         first[1:] = held[1:] != held[:-1]
         slot = np.where(first, (held % np.uint64(slots)).astype(np.int64), -1)
-        order = np.argsort(slot, kind="stable")
+        order = np.lexsort((at, doc, slot))  # within a slot by document, so that the ids compress
         held, doc, at, slot = held[order], doc[order], at[order], slot[order]
         cuts = np.searchsorted(slot, np.arange(-1, slots + 1))
         # Slot -1 holds what is already known to be repeated.
@@ -167,42 +167,61 @@ def _send_windows(slots: int, window: int):
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All but the first of equal windows, as the starts of each document."""
+def _repeats(slots: int):
+    """All but the first of equal windows, packed for the slot that gathers their documents."""
 
     def rows(doc: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
         if len(doc):
-            order = np.argsort(doc, kind="stable")
-            doc, at = doc[order], at[order]
-            cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1], [True]]))
-            starts = [at[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]]), pa.array(starts, pa.binary())], ["doc_id", "starts"])
-
-    slots: dict[int, list] = {}
-    for batch in batches:
-        for slot, held, doc, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            doc, at = np.frombuffer(doc, np.int64), np.frombuffer(at, np.int32)
-            if slot < 0:
-                yield from rows(doc, at)
-            else:
-                slots.setdefault(slot, []).append((np.frombuffer(held, np.uint64), doc, at))
-    for slot in list(slots):
-        held, doc, at = (np.concatenate(c) for c in zip(*slots.pop(slot), strict=True))
-        order = np.lexsort((at, doc, held))
-        again = order[1:][held[order][1:] == held[order][:-1]]
-        yield from rows(doc[again], at[again])
+            home = (mix(doc.view(np.uint64)) % np.uint64(slots)).astype(np.int32)
+            order = np.lexsort((at, doc, home))
+            home, doc, at = home[order], doc[order], at[order]
+            cuts = np.flatnonzero(np.concatenate([[True], home[1:] != home[:-1], [True]]))
+            packed = [[c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for c in (doc, at)]
+            yield pa.RecordBatch.from_arrays([pa.array(home[cuts[:-1]]), *[pa.array(p, pa.binary()) for p in packed]], ["home", "doc", "at"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, owned = [], {}
+        for batch in batches:
+            for slot, held, doc, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                doc, at = np.frombuffer(doc, np.int64), np.frombuffer(at, np.int32)
+                if slot < 0:
+                    known.append((doc, at))
+                else:
+                    owned.setdefault(slot, []).append((np.frombuffer(held, np.uint64), doc, at))
+        for slot in list(owned):
+            held, doc, at = (np.concatenate(c) for c in zip(*owned.pop(slot), strict=True))
+            order = np.lexsort((at, doc, held))
+            again = order[1:][held[order][1:] == held[order][:-1]]
+            known.append((doc[again], at[again]))
+        if known:
+            yield from rows(*(np.concatenate(c) for c in zip(*known, strict=True)))
+
+    return run
+
+
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The starts of repeated windows of each document of a slot."""
+    parts = [(np.frombuffer(d, np.int64), np.frombuffer(a, np.int32)) for b in batches for d, a in zip(b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True)]
+    if parts:
+        doc, at = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.lexsort((at, doc))
+        doc, at = doc[order], at[order]
+        cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1], [True]]))
+        for start in range(0, len(cuts) - 1, 10_000):
+            some = cuts[start : start + 10_001]
+            starts = [at[a:b].tobytes() for a, b in zip(some[:-1], some[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[some[:-1]]), pa.array(starts, pa.binary())], ["doc_id", "starts"])
 
 
 def _remove(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, parts in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
+            for doc_id, text, found in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
                 words = _words(text)
-                starts = [np.frombuffer(p, np.int32) for p in parts.as_py() or ()]
                 kept = words
-                if starts:
-                    starts = np.concatenate(starts)
+                if found.is_valid:
+                    starts = np.frombuffer(found.as_py(), np.int32)
                     change = np.bincount(starts, minlength=len(words) + 1)[: len(words) + 1].astype(np.int64)
                     change -= np.bincount(starts + window, minlength=len(words) + 1)[: len(words) + 1]
                     kept = [w for w, covered in zip(words, np.cumsum(change)[:-1].tolist(), strict=True) if not covered]
@@ -233,8 +252,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sent = texts.join(found, "doc_id").mapInArrow(_send_windows(slots, window), "slot int, held binary, doc binary, at binary")
     # What is known to be repeated has no owner to meet and is spread over all of them.
     owner = F.when(F.col("slot") < 0, F.pmod(F.xxhash64("at"), F.lit(slots)).cast("int")).otherwise(F.col("slot"))
-    repeats = sent.repartition(slots, owner).mapInArrow(_repeats, "doc_id bigint, starts binary")
-    repeats = settle(repeats.groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
+    repeats = sent.repartition(slots, owner).mapInArrow(_repeats(slots), "home int, doc binary, at binary")
+    repeats = settle(repeats.repartition(slots, "home").mapInArrow(_starts, "doc_id bigint, starts binary"))
     return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
         _remove(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
     )
