@@ -230,11 +230,13 @@ def similar_documents(
     classes = settle(sets.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("held").alias("held")))
 
     near = _neighbourhoods(classes.where(F.size("held") > 0), min_percent)
-    placed = classes.join(near, classes["rep"] == near["node"]).select("component", "rep", "held")
-    extent = placed.groupBy("component").agg(F.ceil(F.sum(F.size("held")) / BLOCK_SHINGLES).alias("blocks"))
+    # Who meets whom is settled on ids and sizes; the sets themselves are moved once, when that is known.
+    placed = classes.select("rep", F.size("held").alias("n")).join(near, F.col("rep") == F.col("node")).select("component", "rep", "n")
+    extent = placed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     placed = placed.join(extent, "component").withColumn("side", F.pmod(F.xxhash64("rep"), F.col("blocks")))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = placed.select("component", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side", "rep", "held")
+    meetings = settle(placed.select("rep", "component", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side"))
+    met = classes.select("rep", "held").join(meetings, "rep")
     links = met.groupBy("component", "a", "b").applyInArrow(_linked(min_percent), "u bigint, v bigint")
     joined = components(links).select(F.col("node").alias("rep"), "component")
 
