@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_PAIRS = 1 << 18
-_WORDS = 1 << 19
+_PAIRS = 1 << 17
+_WORDS = 1 << 18
 _AHEAD = 7
 # Signs that often end a word, and the first character past the Latin letters, up to which isalpha and the pattern agree.
 _STOPS = (",", ".")
