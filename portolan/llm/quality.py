@@ -28,9 +28,11 @@ from portolan.llm.shared import settle
 
 # The fit's sample: at most about so many labelled documents.
 SAMPLE_DOCUMENTS = 12_000
-# A feature counts if this many sampled documents hold it and it shifts the log odds by so much.
+# A feature counts if this many sampled documents hold it, it shifts the log odds by so much, and the shift is so
+# many times its standard error.
 LEAST_HOLDERS = 5
 LEAST_SHIFT = 2.0
+LEAST_CERTAINTY = 2.0
 
 _SIGNS = re.compile(r"[^\w\s]{2,}|[|#*@{}<>$%]")
 _STRIPPED = str.maketrans(dict.fromkeys(".,;:!?\"'()[]|*#", " "))
@@ -38,8 +40,9 @@ _STRIPPED = str.maketrans(dict.fromkeys(".,;:!?\"'()[]|*#", " "))
 
 @dataclass(frozen=True)
 class Evidence:
-    """Log odds of a bad document: a base and the shift by each telling feature."""
+    """Log odds of a bad document: before reading it, with no telling feature, and the shift by each such feature."""
 
+    prior: float
     base: float
     shifts: dict[str, float]
 
@@ -71,12 +74,17 @@ def fit_evidence(rows: Sequence[tuple[str, bool]]) -> Evidence:
     for text, bad in rows:
         held[bad].update(features(text))
     shifts = {}
-    for word in {*held[True], *held[False]}:
+    prior = base = math.log((total[True] + 0.5) / (total[False] + 0.5))
+    for word in sorted({*held[True], *held[False]}):
         bad, good = held[True][word], held[False][word]
-        shift = math.log((bad + 0.1) / (total[True] + 0.2)) - math.log((good + 0.1) / (total[False] + 0.2))
-        if bad + good >= LEAST_HOLDERS and abs(shift) >= LEAST_SHIFT:
-            shifts[word] = shift
-    return Evidence(math.log((total[True] + 0.5) / (total[False] + 0.5)), shifts)
+        among_bad, among_good = (bad + 0.5) / (total[True] + 1), (good + 0.5) / (total[False] + 1)
+        shift = math.log(among_bad / among_good)
+        error = math.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
+        if bad + good >= LEAST_HOLDERS and abs(shift) >= max(LEAST_SHIFT, LEAST_CERTAINTY * error):
+            absent = math.log((1 - among_bad) / (1 - among_good))
+            base += absent
+            shifts[word] = shift - absent
+    return Evidence(prior, base, shifts)
 
 
 def bad_evidence(spark: SparkSession, evidence: Evidence, text: Column) -> Column:
@@ -151,7 +159,7 @@ def rate_documents(
     names = [f"level{i}" for i in range(len(levels))]
     groups = _shares(scored, names).select(*[F.col(k).alias(f"_{k}") for k in names], F.col("share").alias("group_share"))
     rated = scored.join(groups, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in names])
-    # The classifier's base is the corpus share; the group's share takes its place.
-    odds = F.col("bad") - evidence.base + F.log((1 - F.col("group_share")) / F.col("group_share"))
+    # The classifier starts from the share of bad documents in its sample; the group's share takes its place.
+    odds = F.col("bad") - evidence.prior + F.log((1 - F.col("group_share")) / F.col("group_share"))
     quality = 1 / (1 + F.exp(odds))
     return rated.select("doc_id", quality.alias("quality"), (quality >= least_quality).alias("keep"), F.col("good").alias("own_quality"), "group_share")
