@@ -211,7 +211,9 @@ def resent_records(arrivals: DataFrame) -> DataFrame:
     ``max_delay_hours`` is the longest gap between the two receipts.  Files
     without re-sent records are not listed.
     """
-    per_file = arrivals.groupBy("cicid", "source_file").agg(F.min("received_at").alias("received"))
+    # Dealt by record once; the grouping and the window below both find their rows together.
+    records = arrivals.select("cicid", "source_file", "received_at").repartition("cicid")
+    per_file = records.groupBy("cicid", "source_file").agg(F.min("received_at").alias("received"))
     earlier = Window.partitionBy("cicid").orderBy("received", "source_file")
     seen = per_file.withColumn("first_received", F.first("received").over(earlier))
     resent = seen.where(F.col("received") > F.col("first_received"))

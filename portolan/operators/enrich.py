@@ -237,64 +237,3 @@ def enrich_arrivals(
     climate = bounded_broadcast(materialize(climate), broadcast_rows)
     profile = bounded_broadcast(profile, broadcast_rows)
     return enrich_with(arrivals, climate, profile, broadcast_rows=None, extra_columns=extra_columns)
-
-
-def enrich_arrivals_two_branch(
-    arrivals: DataFrame,
-    airports: DataFrame,
-    demographics: DataFrame,
-    temperatures: DataFrame,
-    year: int = CLIMATE_YEAR,
-) -> DataFrame:
-    """The analytic table computed in the two-branch plan shape, for comparing plans.
-
-    One branch joins arrivals to the state means; the other joins arrivals
-    to airports, keeps distinct (arrival date, departure date, city, port),
-    joins those to the year's readings on city and month, keeps distinct
-    (arrival date, temperature, port, city, country), and is joined back to
-    the first branch on (arrival date, port).  It gives the same rows as
-    ``enrich_arrivals`` but shuffles the fact table for both distincts and
-    the join back, where the one-pass plan shuffles it not at all.
-    """
-    visits = arrivals_with_state(arrivals)
-    with_profile = join_state_profile(visits, state_profile(demographics))
-    with_city = (
-        visits.join(airports, visits["i94port"] == airports["iata_code"], "left")
-        .select("arrival_date", "departure_date", "municipality", "i94port")
-        .distinct()
-        .where(F.col("municipality").isNotNull())
-    )
-    readings = filter_year(temperatures, "dt", year).select("dt", "average_temperature", "city", "country")
-    matched = (
-        with_city.join(
-            readings,
-            (with_city["municipality"] == readings["city"]) & (month_of_year(with_city["arrival_date"]) == month_of_year(readings["dt"])),
-            "left",
-        )
-        .select(
-            F.col("arrival_date").alias("match_date"),
-            "average_temperature",
-            F.col("i94port").alias("match_port"),
-            "municipality",
-            "country",
-        )
-        .distinct()
-    )
-    joined = with_profile.join(
-        matched,
-        (with_profile["arrival_date"] == matched["match_date"]) & (with_profile["i94port"] == matched["match_port"]),
-        "left",
-    )
-    kept = drop_missing(joined, ["average_temperature", "municipality", "country"])
-    return kept.select(
-        F.col("arrival_date"),
-        F.col("departure_date"),
-        F.col("i94mon").alias("arrival_month"),
-        F.col("i94port").alias("origin_airport_code"),
-        F.col("i94visa").alias("visa_code"),
-        F.col("i94addr").alias("stay_state"),
-        F.col("municipality").alias("origin_city"),
-        F.col("country").alias("origin_country"),
-        *[F.col(name) for name in PROFILE_MEANS.values()],
-        F.col("average_temperature").alias("origin_avg_temperature"),
-    )

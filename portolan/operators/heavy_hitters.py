@@ -111,22 +111,19 @@ def _merge_group(k: int, fan_in: int):
     return merge
 
 
-def misra_gries(df: DataFrame, key: str, k: int, fan_in: int = 64) -> DataFrame:
+def misra_gries(df: DataFrame, key: str, k: int, fan_in: int = 256) -> DataFrame:
     """One merged summary of ``df[key]``: rows ``(item, weight, is_total)``.
 
     ``item`` is the encoded key; the single ``is_total`` row holds ``N``.
     """
-    parts = max(df.rdd.getNumPartitions(), 1)
     tagged = df.select(F.col(key).cast("string").alias("key"), F.spark_partition_id().cast("bigint").alias("bucket"))
     level = tagged.mapInArrow(_fold_partition(k), SUMMARY_SCHEMA)
-    buckets = parts
-    while True:
+    # Enough levels for 16 million tasks; counting the tasks would run what comes before them once more.
+    for _ in range(math.ceil(24 / math.log2(fan_in))):
         level = level.groupBy((F.col("bucket") / F.lit(fan_in)).cast("bigint").alias("group")).applyInArrow(
             _merge_group(k, fan_in), SUMMARY_SCHEMA
         )
-        buckets = math.ceil(buckets / fan_in)
-        if buckets <= 1:
-            return level.select("item", "weight", "is_total")
+    return level.select("item", "weight", "is_total")
 
 
 def heavy_hitters(
@@ -135,7 +132,7 @@ def heavy_hitters(
     estimate_name: str,
     support: float = 0.01,
     eps: float = 0.001,
-    fan_in: int = 64,
+    fan_in: int = 256,
 ) -> DataFrame:
     """Keys of ``df`` holding more than ``support`` of all rows, with estimated counts.
 

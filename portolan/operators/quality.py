@@ -59,7 +59,7 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     failed = first_failure(rows, "column_name", "null_count")
     if failed:
         column, n = failed
-        raise DataQualityError(f"Data quality check failed. Column: {column} returned {n} nulls")
+        raise DataQualityError(f"column {column!r} has {n} NULL values")
     return df.sparkSession.createDataFrame(rows, counts.schema)
 
 
@@ -140,5 +140,5 @@ def check_tables_sql(
     failed = first_failure(rows, "table_name", "violations")
     if failed:
         table, n = failed
-        raise DataQualityError(f"Data quality check failed. Table: {table} returned {n} violations")
+        raise DataQualityError(f"the check of table {table!r} counts {n} violations")
     return spark.createDataFrame(rows, results.schema)

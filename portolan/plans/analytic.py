@@ -1,92 +1,55 @@
-"""The analytic table as a job over one lake folder, and its SQL statement.
-
-``ENRICHED_ARRIVALS_SQL`` states the same result in a two-branch form:
-arrivals joined to state means, and
-separately arrivals joined to airports and then to readings, the two
-branches joined back on (arrival date, port).  It serves as an independent
-statement of the table for tests: the job computes it in one pass (see
-``portolan.operators.enrich``), the statement does not.
-"""
+"""The analytic table as a job over one lake folder, and its SQL statement for tests."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.operators.enrich import enrich_arrivals
 from portolan.sources.tables import read_inputs
 
-# Analytic table over views arrivals, airports, demographics, temperatures,
-# written in the two-branch form (DuckDB dialect).
-ENRICHED_ARRIVALS_SQL = """
-WITH visits AS (
-    SELECT
-        CASE WHEN arrdate IS NOT NULL AND NOT isnan(arrdate)
-                  AND arrdate >= -715509 AND arrdate < 2936550
-             THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrival_date,
-        CASE WHEN depdate IS NOT NULL AND NOT isnan(depdate)
-                  AND depdate >= -715509 AND depdate < 2936550
-             THEN DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END AS departure_date,
-        i94mon, i94visa, i94port, i94addr
-    FROM arrivals
-    WHERE i94addr IS NOT NULL
-),
-profile AS (
-    SELECT state, state_code,
-           avg(total_population) AS avg_population,
-           avg(foreign_born) AS avg_foreign_born,
-           avg(average_household_size) AS avg_household_size,
-           avg(median_age) AS avg_median_age
-    FROM demographics
-    GROUP BY state, state_code
-),
-with_profile AS (
-    SELECT v.*, p.avg_population, p.avg_foreign_born, p.avg_household_size, p.avg_median_age
-    FROM visits v LEFT JOIN profile p ON v.i94addr = p.state_code
-),
-with_city AS (
-    SELECT DISTINCT v.arrival_date, v.departure_date, a.municipality, v.i94port
-    FROM visits v LEFT JOIN airports a ON v.i94port = a.iata_code
-    WHERE a.municipality IS NOT NULL
+_SAS_EPOCH = _dt.date(1960, 1, 1)
+
+
+def _decoded(day: str) -> str:
+    """The date of a SAS day number; outside years 1 to 9999 (and for NaN) there is none."""
+    return f"if({day} >= -715509 AND {day} < 2936550, DATE '1960-01-01' + floor({day})::INT, NULL)"
+
+
+def _statement(carried: str = "") -> str:
+    return f"""
+WITH state_means AS (
+    SELECT state_code, avg(total_population) AS avg_population, avg(foreign_born) AS avg_foreign_born,
+           avg(average_household_size) AS avg_household_size, avg(median_age) AS avg_median_age
+    FROM demographics GROUP BY state, state_code
 ),
-readings_of_year AS (
-    SELECT dt, average_temperature, city, country
-    FROM temperatures
-    WHERE dt >= DATE '2012-01-01' AND dt < DATE '2013-01-01'
+port_weather AS (
+    SELECT DISTINCT iata_code, month(dt) AS in_month, city, country, average_temperature AS degrees
+    FROM airports JOIN temperatures ON city = municipality
+    WHERE year(dt) = 2012 AND country IS NOT NULL AND degrees IS NOT NULL AND NOT isnan(degrees)
 ),
-matched AS (
-    SELECT DISTINCT c.arrival_date, t.average_temperature, c.i94port, c.municipality, t.country
-    FROM with_city c
-    LEFT JOIN readings_of_year t
-      ON c.municipality = t.city AND month(c.arrival_date) = month(t.dt)
+landed AS (
+    SELECT *, {_decoded("arrdate")} AS arrived, {_decoded("depdate")} AS departed FROM arrivals
 )
-SELECT w.arrival_date,
-       w.departure_date,
-       w.i94mon AS arrival_month,
-       w.i94port AS origin_airport_code,
-       w.i94visa AS visa_code,
-       w.i94addr AS stay_state,
-       m.municipality AS origin_city,
-       m.country AS origin_country,
-       w.avg_population,
-       w.avg_foreign_born,
-       w.avg_household_size,
-       w.avg_median_age,
-       m.average_temperature AS origin_avg_temperature
-FROM with_profile w
-LEFT JOIN matched m ON w.arrival_date = m.arrival_date AND w.i94port = m.i94port
-WHERE m.average_temperature IS NOT NULL AND NOT isnan(m.average_temperature)
-  AND m.municipality IS NOT NULL AND m.country IS NOT NULL
+SELECT arrived AS arrival_date, departed AS departure_date, i94mon AS arrival_month, i94port AS origin_airport_code,
+       i94visa AS visa_code, i94addr AS stay_state, city AS origin_city, country AS origin_country,
+       avg_population, avg_foreign_born, avg_household_size, avg_median_age, degrees AS origin_avg_temperature{carried}
+FROM landed
+JOIN port_weather ON iata_code = i94port AND in_month = month(arrived)
+LEFT JOIN state_means ON state_code = i94addr
+WHERE i94addr IS NOT NULL
 """
 
 
+# The analytic table over views arrivals, airports, demographics, temperatures (DuckDB dialect).
+ENRICHED_ARRIVALS_SQL = _statement()
+
+
 def enriched_with_birth_year_sql() -> str:
     """``ENRICHED_ARRIVALS_SQL`` with the arrival's ``biryear`` carried as a last column."""
-    visits = "        i94mon, i94visa, i94port, i94addr\n    FROM arrivals"
-    final = "       m.average_temperature AS origin_avg_temperature\nFROM with_profile w"
-    assert visits in ENRICHED_ARRIVALS_SQL and final in ENRICHED_ARRIVALS_SQL
-    return ENRICHED_ARRIVALS_SQL.replace(visits, "        i94mon, i94visa, i94port, i94addr, biryear\n    FROM arrivals").replace(
-        final, "       m.average_temperature AS origin_avg_temperature,\n       w.biryear\nFROM with_profile w"
-    )
+    return _statement(", biryear")
 
 
 def enriched_with(body: str) -> str:
@@ -94,6 +57,15 @@ def enriched_with(body: str) -> str:
     return f"WITH enriched AS ({ENRICHED_ARRIVALS_SQL})\n{body}"
 
 
-def enriched_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The analytic table built from the four tables of ``folder``."""
-    return enrich_arrivals(*read_inputs(spark, folder))
+def enriched_arrivals(spark: SparkSession, folder: str, window: tuple[str, str] | None = None) -> DataFrame:
+    """The analytic table built from the four tables of ``folder``.
+
+    With ``window``, two ISO dates, only arrivals from the first to the last
+    day are built; the bounds are SAS day numbers, which the scan can use to
+    skip what lies outside.
+    """
+    arrivals, *lookups = read_inputs(spark, folder)
+    if window:
+        first, last = ((_dt.date.fromisoformat(day) - _SAS_EPOCH).days for day in window)
+        arrivals = arrivals.where((F.col("arrdate") >= float(first)) & (F.col("arrdate") < float(last + 1)))
+    return enrich_arrivals(arrivals, *lookups)

@@ -29,33 +29,6 @@ def sql_over_view(df: DataFrame, statement: str, view_name: str = VIEW_NAME, arg
     return df.sparkSession.sql(statement, args=dict(args) if args else None)
 
 
-# The four report questions as Spark SQL over the view, with the group keys
-# breaking ties.  Date bounds and visa codes are bound parameters.
-QUESTIONS = {
-    "origin_temperature": (
-        "SELECT COUNT(*) AS count_country, origin_country, origin_avg_temperature FROM immigration_table "
-        "WHERE origin_country != 'United States' AND arrival_date BETWEEN :first AND :last "
-        "GROUP BY origin_country, origin_avg_temperature "
-        "ORDER BY count_country DESC, origin_country ASC NULLS LAST, origin_avg_temperature ASC NULLS LAST LIMIT :k"
-    ),
-    "top_states": (
-        "SELECT COUNT(*) AS count_state, stay_state, avg_foreign_born FROM immigration_table "
-        "GROUP BY stay_state, avg_foreign_born "
-        "ORDER BY count_state DESC, stay_state ASC NULLS LAST, avg_foreign_born ASC NULLS LAST LIMIT :k"
-    ),
-    "foreign_countries": (
-        "SELECT COUNT(*) AS count_country, origin_country FROM immigration_table "
-        "WHERE origin_country != 'United States' AND arrival_date BETWEEN :first AND :last AND visa_code = :visa "
-        "GROUP BY origin_country ORDER BY count_country DESC, origin_country ASC NULLS LAST LIMIT :k"
-    ),
-}
-
-
-def ask(df: DataFrame, question: str, **args: Any) -> DataFrame:
-    """Answer one of ``QUESTIONS`` over ``df`` through the SQL view, with bound ``args``."""
-    return sql_over_view(df, QUESTIONS[question], args={"k": 5, **args})
-
-
 def limit_preview(df: DataFrame, n: int = 5) -> DataFrame:
     """At most ``n`` arbitrary rows, for a quick look; Spark stops reading once it has them."""
     return df.limit(n)

@@ -49,7 +49,9 @@ def read_ledger(spark: SparkSession, ledger_root: str) -> DataFrame:
     """Files taken by committed runs, with the day of the run that took them."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -81,7 +83,8 @@ def run_day(
     partition = f"run_day={day.isoformat()}/attempt=a{uuid.uuid4().hex}"
     enriched.write.parquet(f"{table_root.rstrip('/')}/{partition}")
     taken = spark.createDataFrame([(p,) for p in paths], "path string")
-    taken.write.parquet(f"{ledger_root.rstrip('/')}/{partition}")
+    # One file, so that the entry appears whole or not at all.
+    taken.coalesce(1).write.parquet(f"{ledger_root.rstrip('/')}/{partition}")
     return len(paths)
 
 

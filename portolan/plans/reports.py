@@ -107,7 +107,7 @@ def reports_over_table(spark: SparkSession, table_path: str) -> dict[str, DataFr
 
 def report_origin_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Top five foreign (country, temperature) groups among April 2016 arrivals."""
-    return origin_temperature_report(enriched_arrivals(spark, folder))
+    return origin_temperature_report(enriched_arrivals(spark, folder, APRIL))
 
 
 def report_top_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +117,12 @@ def report_top_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_winter_tourists(spark: SparkSession, folder: str) -> DataFrame:
     """Top five foreign origin countries of winter tourists."""
-    return winter_tourists_report(enriched_arrivals(spark, folder))
+    return winter_tourists_report(enriched_arrivals(spark, folder, WINTER))
 
 
 def report_summer_students(spark: SparkSession, folder: str) -> DataFrame:
     """Top five foreign origin countries of summer students."""
-    return summer_students_report(enriched_arrivals(spark, folder))
+    return summer_students_report(enriched_arrivals(spark, folder, SUMMER))
 
 
 # Top five foreign (country, temperature) groups of April 2016.

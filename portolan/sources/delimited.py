@@ -45,28 +45,35 @@ LOOKUP_SEPARATORS = {"airports": ",", "demographics": ";", "temperatures": ","}
 LOOKUP_SCHEMAS = {"airports": AIRPORTS_SCHEMA, "demographics": DEMOGRAPHICS_SCHEMA, "temperatures": TEMPERATURES_SCHEMA}
 
 
-def csv_options(sep: str) -> dict[str, str]:
-    return {**CSV_OPTIONS, "sep": sep}
+# Lookups of fixed size whose quoted values may hold line breaks.  Such a file is read by one task, so the
+# temperatures, which grow, are not among them.
+MULTILINE_LOOKUPS = ("airports", "demographics")
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
+def csv_options(sep: str, declared: bool = False, multiline: bool = False) -> dict[str, str]:
+    """Options of a delimited file; with ``declared`` types a malformed row or value is an error."""
+    options = {**CSV_OPTIONS, "sep": sep, "multiLine": str(multiline).lower()}
+    if declared:
+        return options | {"mode": "FAILFAST"}
+    return options | {"inferSchema": "true"}
+
+
+def scan_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None, multiline: bool = False) -> DataFrame:
     """Read a delimited file with a header.
 
     With ``schema`` the columns are typed as declared, by position; without
     it, types are inferred from the values (integers as int where they fit,
     decimals as double, ``yyyy-MM-dd`` as date, anything else as string).
+    ``multiline`` allows line breaks in quoted values, for files small
+    enough for one task.
     """
-    reader = spark.read.options(**csv_options(sep))
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = spark.read.options(**csv_options(sep, declared=schema is not None, multiline=multiline))
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def read_lookup(spark: SparkSession, name: str, path: str) -> DataFrame:
     """One of the three lookups, read with its separator and declared schema."""
-    return scan_csv(spark, path, LOOKUP_SEPARATORS[name], LOOKUP_SCHEMAS[name])
+    return scan_csv(spark, path, LOOKUP_SEPARATORS[name], LOOKUP_SCHEMAS[name], name in MULTILINE_LOOKUPS)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
@@ -76,4 +83,4 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     lookups of bounded size.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.options(**csv_options(sep)).mode("errorifexists").csv(path)
+    out.write.options(**CSV_OPTIONS, sep=sep).mode("errorifexists").csv(path)

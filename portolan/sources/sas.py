@@ -22,9 +22,9 @@ import sys
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portolan.operators.relational import bounded_broadcast
 from portolan.sources.landing import EmptyLandingError, prefix_glob
 
 # The decoder runs on workers that may not have this package installed.
@@ -119,8 +119,9 @@ def scan_sas7bdat(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     out_schema = schema if not path_column else StructType(schema.fields + StructType.fromDDL(f"{path_column} string").fields)
     listing = spark.createDataFrame(list(enumerate(paths)), "id long, path string")
-    # One partition per file: a broadcast join keeps the range's partitioning.
-    tasks = spark.range(0, len(paths), 1, len(paths)).join(bounded_broadcast(listing), "id").select("path")
+    # One partition per file: a broadcast join keeps the range's partitioning.  The list, which the calling process
+    # holds already, is broadcast at any length, since a shuffle would put many files into one task.
+    tasks = spark.range(0, len(paths), 1, len(paths)).join(F.broadcast(listing), "id").select("path")
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in out_schema.fields])
     return tasks.mapInArrow(_decoder(arrow_schema, path_column, encoding, chunk_rows), out_schema)
 

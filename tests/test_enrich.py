@@ -83,23 +83,10 @@ def test_null_gate_on_the_analytic_table(enriched):
     from portolan.plans.publish import REQUIRED_COLUMNS
 
     assert [r.null_count for r in check_not_null(enriched, REQUIRED_COLUMNS).collect()] == [0, 0, 0]
-    with pytest.raises(DataQualityError, match="departure_date returned 2 nulls"):
+    with pytest.raises(DataQualityError, match="'departure_date' has 2 NULL"):
         check_not_null(enriched, ["departure_date", "avg_population"])
 
 
-def test_two_branch_plan_gives_the_same_rows(edge, spark, sf01):
-    from portolan.operators.enrich import enrich_arrivals_two_branch
-    from portolan.sources.tables import read_inputs
-
-    assert collections.Counter(map(tuple, enrich_arrivals_two_branch(*edge).collect())) == collections.Counter(
-        map(tuple, enrich_arrivals(*edge).collect())
-    )
-    inputs = read_inputs(spark, sf01)
-    assert collections.Counter(map(tuple, enrich_arrivals_two_branch(*inputs).collect())) == collections.Counter(
-        map(tuple, enrich_arrivals(*inputs).collect())
-    )
-
-
 def test_extra_columns_ride_along_without_changing_rows(edge):
     carried = enrich_arrivals(*edge, extra_columns=["biryear", "gender"])
     assert carried.columns == ANALYTIC_COLUMNS + ["biryear", "gender"]

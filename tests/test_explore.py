@@ -1,8 +1,6 @@
-import datetime as dt
-
 import pytest
 
-from portolan.plans import explore, reports
+from portolan.plans import explore
 from portolan.plans.analytic import enriched_arrivals
 
 
@@ -11,20 +9,6 @@ def table(spark, sf01):
     return enriched_arrivals(spark, sf01)
 
 
-def rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def test_questions_in_sql_equal_the_reports(table):
-    april = explore.ask(table, "origin_temperature", first=dt.date(2016, 4, 1), last=dt.date(2016, 4, 30))
-    assert rows(april) == rows(reports.origin_temperature_report(table))
-    assert rows(explore.ask(table, "top_states")) == rows(reports.top_states_report(table))
-    winter = explore.ask(table, "foreign_countries", first=dt.date(2016, 1, 1), last=dt.date(2016, 3, 20), visa=2.0)
-    assert rows(winter) == rows(reports.winter_tourists_report(table))
-    summer = explore.ask(table, "foreign_countries", first=dt.date(2016, 6, 21), last=dt.date(2016, 9, 22), visa=3.0)
-    assert rows(summer) == rows(reports.summer_students_report(table))
-
-
 def test_parameters_are_bound_not_spliced(table):
     # A made-up hostile value: bound as a literal, it matches no state and changes nothing else.
     hostile = "x' OR '1'='1"

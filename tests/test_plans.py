@@ -38,3 +38,10 @@ def test_reports_are_a_local_top_k_over_partial_aggregates(spark, sf01):
     plan = executed(rollups.top_countries_per_visa(spark, sf01))
     assert "WindowGroupLimit" in plan or "Window" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_report_window_reaches_the_scan(spark, sf001, capsys):
+    from portolan.plans import reports
+
+    reports.report_origin_temperature(spark, sf001).explain("formatted")
+    assert "GreaterThanOrEqual(arrdate,20545.0), LessThan(arrdate,20575.0)" in capsys.readouterr().out

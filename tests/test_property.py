@@ -1,4 +1,4 @@
-"""The one-pass enrichment agrees with the two-branch SQL statement on random small tables."""
+"""The one-pass enrichment agrees with its SQL statement on random small tables."""
 
 import datetime as dt
 
@@ -38,7 +38,7 @@ def tables():
 @settings(max_examples=20, deadline=None, phases=[Phase.explicit, Phase.generate],
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(tables())
-def test_one_pass_equals_two_branch(spark, data):
+def test_job_equals_its_statement(spark, data):
     dfs = {name: spark.createDataFrame(data[name], SCHEMAS[name][0]) for name in SCHEMAS}
     got = enrich_arrivals(dfs["arrivals"], dfs["airports"], dfs["demographics"], dfs["temperatures"]).collect()
     con = duckdb.connect()

@@ -26,7 +26,7 @@ def test_publish_writes_audits_and_refuses_a_second_write(spark, sf001, scratch)
     assert [tuple(r) for r in counts.collect()] == [(c, 0) for c in REQUIRED_COLUMNS]
     written = read_table(spark, out)
     assert written.count() > 0
-    assert read_table(spark, quarantine_path(out)).count() > 0
+    assert not os.path.exists(quarantine_path(out))
     with pytest.raises(Exception):
         publish_and_audit(spark, sf001, out)
     assert read_table(spark, out).count() == written.count()
@@ -37,7 +37,7 @@ def test_failed_audit_leaves_the_table(spark, scratch):
     # Made-up analytic rows with a missing arrival date and a missing port.
     rows = [(None, "NSC", "CA"), ("2016-04-01", None, "CA")]
     write_table(spark.createDataFrame(rows, "arrival_date string, origin_airport_code string, stay_state string"), out)
-    with pytest.raises(DataQualityError, match="arrival_date returned 1"):
+    with pytest.raises(DataQualityError, match="'arrival_date' has 1 NULL"):
         audit_published(spark, out)
     assert read_table(spark, out).count() == 2
 
@@ -77,3 +77,29 @@ def test_reports_over_the_published_table(spark, sf001, scratch):
     assert over_table["origin_temperature"] == [tuple(r) for r in reports.report_origin_temperature(spark, sf001).collect()]
     assert over_table["winter_tourists"] == [tuple(r) for r in reports.report_winter_tourists(spark, sf001).collect()]
     assert over_table["summer_students"] == [tuple(r) for r in reports.report_summer_students(spark, sf001).collect()]
+
+
+def test_submitted_run_audits_what_it_wrote(spark, sf001, scratch):
+    from portolan.plans.analytic import enriched_arrivals
+    from portolan.plans.publish import main
+    from portolan.sources.delimited import LOOKUP_SEPARATORS, write_csv
+    from portolan.sources.tables import read_table as lake_table
+
+    lake_table(spark, sf001, "arrivals").write.parquet(f"{scratch}/landing/i94/2016")
+    paths = []
+    for name, sep in LOOKUP_SEPARATORS.items():
+        write_csv(lake_table(spark, sf001, name), f"{scratch}/{name}.csv", sep)
+        paths += [f"--{name}", f"{scratch}/{name}.csv"]
+    # A folder left behind by an earlier run doesn't stop the audit.
+    spark.range(1).write.parquet(f"{scratch}/out_rejects")
+    main([f"{scratch}/landing", f"{scratch}/out", *paths])
+    assert spark.read.parquet(f"{scratch}/out").count() == enriched_arrivals(spark, sf001).count()
+
+
+def test_line_breaks_in_quoted_values_survive(spark, scratch):
+    from portolan.sources.delimited import AIRPORTS_SCHEMA, read_lookup, write_csv
+
+    # A made-up airport whose name holds a line break, a quote and a comma.
+    row = ("x1", "heliport", 'Two\nlines, "quoted"', 5, "NA", "US", "US-CA", "Alpha", None, "AAA", None, "1, 2")
+    write_csv(spark.createDataFrame([row], AIRPORTS_SCHEMA), f"{scratch}/airports.csv")
+    assert [tuple(r) for r in read_lookup(spark, "airports", f"{scratch}/airports.csv").collect()] == [row]

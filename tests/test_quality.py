@@ -33,9 +33,9 @@ def test_null_counts_in_list_order(dirty):
 
 
 def test_gate_names_first_failing_column(dirty):
-    with pytest.raises(DataQualityError, match=r"Column: depdate returned 1 nulls"):
+    with pytest.raises(DataQualityError, match="'depdate' has 1 NULL"):
         check_not_null(dirty, ["cicid", "depdate", "i94addr"])
-    with pytest.raises(DataQualityError, match=r"Column: i94addr returned 2 nulls"):
+    with pytest.raises(DataQualityError, match="'i94addr' has 2 NULL"):
         check_not_null(dirty, ["i94addr", "depdate"])
 
 
@@ -67,7 +67,7 @@ def test_table_checks_bind_names_and_fail_on_violations(spark):
     spark.createDataFrame([(1,), (None,), (None,)], "page_id bigint").createOrReplaceTempView("pages")
     rows = [tuple(r) for r in table_checks(spark, ["events", "pages"]).collect()]
     assert rows == [("events", "event_id", 0), ("pages", "page_id", 2)]
-    with pytest.raises(DataQualityError, match=r"Table: pages returned 2"):
+    with pytest.raises(DataQualityError, match="'pages' counts 2"):
         check_tables_sql(spark, ["events", "pages"])
     assert check_tables_sql(spark, ["events"]).first().violations == 0
     custom = check_tables_sql(spark, ["pages"], key_columns={"pages": "page_id"},
@@ -81,3 +81,13 @@ def test_missing_table_or_column_is_an_error(spark):
         table_checks(spark, ["no_such_tables"]).collect()
     with pytest.raises(Exception):
         table_checks(spark, ["events"], key_columns={"events": "missing_id"}).collect()
+
+
+def test_gate_names_the_departure_date_of_landed_arrivals(spark, sf001):
+    from portolan.operators.quality import DataQualityError, check_not_null
+    from portolan.sources.tables import read_table
+
+    arrivals = read_table(spark, sf001, "arrivals")
+    n = arrivals.where("depdate IS NULL").count()
+    with pytest.raises(DataQualityError, match=f"'depdate' has {n} NULL"):
+        check_not_null(arrivals, ["cicid", "depdate", "i94addr"])
