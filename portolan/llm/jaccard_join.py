@@ -192,9 +192,11 @@ def _linked(percent: int):
 
 def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
     """``node``, ``component``: classes that share a leading shingle in the rare-first order, and what that joins."""
-    held = classes.select("rep", F.size("held").alias("n"), F.explode("held").alias("shingle")).repartition("shingle")
-    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("rep").alias("first_rep"))
-    shared = held.join(holders.where(F.col("holders") > 1), "shingle")
+    # One exchange serves both the count and the first holder; only ids and sizes travel with a shingle.
+    same = Window.partitionBy("shingle")
+    held = classes.select("rep", F.size("held").alias("n"), F.explode("held").alias("shingle"))
+    counted = held.withColumns({"holders": F.count(F.lit(1)).over(same), "first_rep": F.min("rep").over(same)})
+    shared = counted.where(F.col("holders") > 1)
     own = Window.partitionBy("rep")
     place = F.row_number().over(own.orderBy("holders", "shingle")) + F.col("n") - F.count(F.lit(1)).over(own)
     leading = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
