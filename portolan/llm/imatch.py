@@ -33,11 +33,12 @@ SUBSETS = 32
 # With fewer terms in the band all distinct terms count.
 LEAST_TERMS = 8
 
-_SALTS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+# Odd factors: the high bits of a term's hash times a subset's factor draw its lot there, and no two terms get the same product.
+_FACTORS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def _terms(text: str, known: HashedWords) -> np.ndarray:
-    return np.unique(word_hashes(text.lower().encode().split(), known))
+    return np.sort(word_hashes(list(set(text.lower().encode().split())), known))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +66,13 @@ def fingerprint(text: str, band: np.ndarray, known: HashedWords) -> str:
         terms = inside if len(inside) >= LEAST_TERMS else terms
     level = max(len(terms), 1).bit_length() - 1
     parts = [np.zeros(SUBSETS, np.uint64), np.zeros(SUBSETS, np.uint64)]
-    for start in range(0, len(terms), 4096):
-        lots = mix(terms[start : start + 4096, None] ^ _SALTS)
+    for start in range(0, len(terms), 1024):
+        lots = (terms[start : start + 1024, None] * _FACTORS).ravel()
+        # Only about one term per subset is chosen, and the next density chooses among those.
+        chosen = np.flatnonzero(lots <= np.uint64(2 ** (64 - level) - 1))
         for i in (0, 1):
-            chosen = lots >> np.uint64(64 - level - i) == 0 if level + i else np.ones(lots.shape, bool)
-            parts[i] += np.where(chosen, mix(lots) | np.uint64(1), 0).sum(axis=0, dtype=np.uint64)
+            chosen = chosen[lots[chosen] <= np.uint64(2 ** (64 - level - i) - 1)]
+            np.add.at(parts[i], chosen % SUBSETS, mix(lots[chosen]) | np.uint64(1))
     codes = [np.where(p == 0, 0, mix(p) % np.uint64(0xFFFF) + np.uint64(1)).astype(">u2").tobytes().hex() for p in parts]
     return f"{level:02d}{''.join(codes)}"
 
