@@ -9,7 +9,8 @@ that bound, so no link is lost:
    task that owns their hash, which tells each document how many of them
    occur elsewhere.  A document with more than a quarter of all its shingles
    found to be its own can have no partner and is done.  Most documents end here.
-2. Documents with equal sets become one class.
+2. Documents with equal sets become one class, told by a digest of the set;
+   from here on only one text of each class is read.
 3. Rare-first order.  Ordered by how many classes hold them, some shingle
    among the first quarter of ``x`` is shared with any partner.  Joining each
    class to the first holder of those shingles gives neighbourhoods that no
@@ -72,31 +73,32 @@ def _send(slots: int, length: int):
     """A block of documents tells the owners which shingles of the counted range it holds."""
     limit = np.uint64(int(COUNTED_RANGE * 2**64))
 
-    def block(name: str, ids: list, sizes: list, sets: list) -> pa.RecordBatch:
+    def block(name: str, ids: list, sizes: list, keys: list, sets: list) -> pa.RecordBatch:
         counted = np.array([len(s) for s in sets])
         doc = np.repeat(np.arange(len(sets), dtype=np.uint16), counted)
 
         def facts(here: np.ndarray) -> bytes:
             alone = counted - np.bincount(doc[here], minlength=len(ids))
-            return np.stack([np.array(ids, np.int64), np.array(sizes, np.int64), alone]).tobytes()
+            return np.stack([np.array(ids, np.int64), np.array(sizes, np.int64), alone]).tobytes() + b"".join(keys)
 
         return send(name, slots, np.concatenate(sets), doc, facts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, number = HashedWords(), TaskContext.get().partitionId(), 0
-        ids, sizes, sets, total = [], [], [], 0
+        ids, sizes, keys, sets, total = [], [], [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), _texts(batch, 1), strict=True):
                 found = shingles(text, known, length)
                 ids.append(doc_id)
                 sizes.append(len(found))
+                keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                 sets.append(found[: np.searchsorted(found, limit)])
                 total += len(sets[-1])
                 if len(ids) == _BLOCK_DOCS or total >= _BLOCK_HASHES:
-                    yield block(f"{part}-{number}", ids, sizes, sets)
-                    ids, sizes, sets, total, number = [], [], [], 0, number + 1
+                    yield block(f"{part}-{number}", ids, sizes, keys, sets)
+                    ids, sizes, keys, sets, total, number = [], [], [], [], 0, number + 1
         if ids:
-            yield block(f"{part}-{number}", ids, sizes, sets)
+            yield block(f"{part}-{number}", ids, sizes, keys, sets)
 
     return run
 
@@ -105,10 +107,15 @@ def _judge(percent: int):
     """Tell which documents of a block may have a partner."""
 
     def run(facts: bytes, shared: np.ndarray) -> pa.RecordBatch:
-        ids, sizes, alone = np.frombuffer(facts, np.int64).reshape(3, -1)
+        # 24 bytes of numbers and a 16-byte digest for each document.
+        n = len(facts) // 40
+        ids, sizes, alone = np.frombuffer(facts, np.int64, 3 * n).reshape(3, n)
+        keys = pa.array([facts[i : i + 16] for i in range(24 * n, 40 * n, 16)], pa.binary())
         alone = alone - np.bincount(shared, minlength=len(ids))
         may_link = (sizes > 0) & (alone <= _missing(sizes, percent))
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(may_link)], ["doc_id", "n_shingles", "may_link"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array(sizes), pa.array(may_link), keys], ["doc_id", "n_shingles", "may_link", "set_key"]
+        )
 
     return run
 
@@ -121,12 +128,8 @@ def _sets(length: int):
                 part = batch.slice(start, 256)
                 sets = [shingles(text, known, length) for text in _texts(part, 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0).cast(pa.int64()),
-                        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "set_key", "held"],
+                    [part.column(0).cast(pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["rep", "held"],
                 )
 
     return run
@@ -225,13 +228,15 @@ def similar_documents(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), ascii_lower(F.col(text_col)).alias("body")
     )
-    schema = "doc_id bigint, n_shingles bigint, may_link boolean"
+    schema = "doc_id bigint, n_shingles bigint, may_link boolean, set_key binary"
     judged = settle(recurring(texts, slots, _send(slots, shingle_words), np.uint16, _judge(min_percent), schema))
-    left = texts.join(judged.where("may_link").select("doc_id"), "doc_id", "left_semi")
-    sets = settle(left.mapInArrow(_sets(shingle_words), "doc_id bigint, set_key binary, held array<bigint>"))
-    classes = settle(sets.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("held").alias("held")))
+    members = judged.where("may_link").select("doc_id", "set_key")
+    reps = settle(members.groupBy("set_key").agg(F.min("doc_id").alias("rep")))
+    # A repeated id may bring the text of another class along; its rows share a component anyway.
+    read = texts.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    classes = settle(read.mapInArrow(_sets(shingle_words), "rep bigint, held array<bigint>"))
 
-    near = _neighbourhoods(classes.where(F.size("held") > 0), min_percent)
+    near = _neighbourhoods(classes, min_percent)
     # Who meets whom is settled on ids and sizes; the sets themselves are moved once, when that is known.
     placed = classes.select("rep", F.size("held").alias("n")).join(near, F.col("rep") == F.col("node")).select("component", "rep", "n")
     extent = placed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
@@ -242,8 +247,7 @@ def similar_documents(
     links = met.groupBy("component", "a", "b").applyInArrow(_linked(min_percent), "u bigint, v bigint")
     joined = components(links).select(F.col("node").alias("rep"), "component")
 
-    members = sets.select("doc_id", "set_key").join(classes.select("set_key", "rep"), "set_key").join(joined, "rep", "left")
-    reached = members.groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("component_id"))
+    reached = members.join(reps, "set_key").join(joined, "rep", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("component_id"))
     return judged.join(reached, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

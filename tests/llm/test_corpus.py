@@ -55,6 +55,15 @@ def test_similar_documents(odd_docs, texts):
     assert similar_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_share_a_component(spark, tmp_path):
+    # Made-up rows: 5 has two texts, one of them also that of 3 and the other nearly that of 9; 8 is there twice.
+    one, other, alone = (" ".join(f"{k}{i}" for i in range(80)) for k in "abc")
+    rows = [(3, other), (5, one), (5, other), (8, alone), (8, alone), (9, one + " end"), (None, one)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "docs"))
+    found = {(r.doc_id, r.component_id) for r in similar_documents(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == {(3, 3), (5, 3), (8, 8), (9, 3)}
+
+
 def test_repeated_passages(odd_docs, texts):
     seen, want = set(), {}
     for i in sorted(texts):
