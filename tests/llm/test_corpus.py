@@ -159,6 +159,17 @@ def test_main_text_leaves_out_the_frame():
     assert html.main_text(pages[2], frame) == "Story 2 about 14"
 
 
+def test_every_page_is_extracted(spark):
+    # Made-up pages of one host, one without content and one without a url.
+    rows = [(i, f"https://a.example/{i}", f"<p>Story {i}</p><div>Read more here</div>", 0) for i in range(6)]
+    rows += [(6, "https://a.example/6", None, 0), (7, None, "<p>Alone</p>", 0)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, frame int")
+    want = {i: f"Story {i}" for i in range(6)} | {6: "", 7: "Alone"}
+    found = html.extract_pages(pages).collect()
+    assert {r.page_id: r.text for r in found} == want and all(r.n_chars == len(r.text) for r in found)
+    assert html.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_quality_keeps_prose(spark):
     # Made-up labelled rows: every third one is shouted.
     docs = [(i, " ".join(f"w{(i * 31 + k * k) % 200}" for k in range(60)), f"s{i % 4}", "en") for i in range(90)]
