@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.shared import HashedWords, mix, settle, word_hashes
+from portolan.llm.shared import HashedWords, mix, word_hashes
 
 # The band, as shares of all documents.  The lower bound also bounds the lexicon: it holds at most the mean number
 # of distinct terms of a document divided by it, whatever the size of the corpus.
@@ -97,7 +97,7 @@ def likeness(one: str, other: str) -> float:
 
 _ROWS = (
     "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double, text string, open int"
+    "near_edited double, near_next double"
 )
 
 
@@ -107,15 +107,40 @@ def _compare(one: tuple, following: tuple, band: np.ndarray, known: HashedWords)
     edited = text[: len(text) - cut] + next_text[:cut]
     changed = fingerprint(edited, band, known)
     digest = hashlib.sha256(edited.encode()).hexdigest()
-    return doc_id, len(text), digest, own, changed, likeness(own, changed), likeness(own, next_own), None, 0
+    return doc_id, len(text), digest, own, changed, likeness(own, changed), likeness(own, next_own)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.string(), pa.int32()]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     names = [part.split()[0] for part in _ROWS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
+def _slots(texts: DataFrame, parts: int) -> np.ndarray:
+    """Up to ``parts`` ids, ascending, each the largest of a stretch of ids with about as many rows as the others."""
+    shares = [i / parts for i in range(1, parts)] or [0.5]
+    cuts, largest = texts.agg(F.percentile_approx("doc_id", shares, 100 * parts), F.max("doc_id")).first()
+    return np.unique(np.array([] if largest is None else [*cuts[: parts - 1], largest], np.int64))
+
+
+def _with_first_of_next(texts: DataFrame, parts: int, tops: np.ndarray) -> DataFrame:
+    """One partition for each stretch of ids, in descending order, with the first text of the next stretch at its end."""
+
+    @F.arrow_udf("array<int>")
+    def places(ids: pa.Array) -> pa.Array:
+        """The stretch of an id, and the one before it if the id is the largest of its stretch."""
+        out = []
+        for doc_id in ids.to_pylist():
+            at = 0 if doc_id is None else int(np.searchsorted(tops, doc_id))
+            first = len(tops) > 1 and doc_id == tops[at]
+            out.append([at, (at + 1) % len(tops)] if first else [at])
+        return pa.array(out, pa.list_(pa.int32()))
+
+    placed = texts.select("doc_id", "text", F.posexplode(places("doc_id")).alias("guest", "slot"))
+    dealt = placed.repartitionById(parts, F.col("slot"))
+    return dealt.sortWithinPartitions("guest", F.desc_nulls_last("doc_id"), "text").select("doc_id", "text", "guest")
+
+
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint each text and an edited copy of it, and compare it with both the copy and the next text.
 
@@ -130,44 +155,28 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     band = spark.sparkContext.broadcast(lexicon(docs, text_col))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    order = [F.desc_nulls_last("doc_id"), F.asc("text")]
+    tops = _slots(texts, parts)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare neighbours within the partition; its first and last text go on to meet those of other partitions."""
-        known, last, rows, total = HashedWords(), None, [], 0
+        """Compare each text with the one after it; the last one meets the first of the next stretch, or its own first."""
+        known, first, last, closed, rows = HashedWords(), None, None, False, []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, guest in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                if closed:
+                    continue
                 text = text.as_py()
                 this = (doc_id, text, fingerprint(text, band.value, known))
                 if last is None:
-                    rows.append((doc_id, None, None, this[2], None, None, None, text, 1))
+                    first = this
                 else:
                     rows.append(_compare(last, this, band.value, known))
-                last = this
-                total += len(text)
-                if total > 4_000_000:
+                last, closed = this, guest > 0
+                if len(rows) >= 5_000:
                     yield _rows(rows)
-                    rows, total = [], 0
-        if last is not None:
-            rows.append((last[0], None, None, last[2], None, None, None, last[1], 2))
+                    rows = []
+        if last is not None and not closed:
+            rows.append(_compare(last, first, band.value, known))
+        if rows:
             yield _rows(rows)
 
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the last text of each partition with the first of the next; the very last one meets the very first."""
-        known, first, last = HashedWords(), None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                this = (row["doc_id"], row["text"], row["fingerprint"])
-                if row["open"] == 2:
-                    last = this
-                elif last is None:
-                    first = this
-                else:
-                    yield _rows([_compare(last, this, band.value, known)])
-        if last is not None:
-            yield _rows([_compare(last, first, band.value, known)])
-
-    found = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(neighbours, _ROWS)
-    found = settle(found)
-    ends = found.where(F.col("open") > 0).coalesce(1).sortWithinPartitions(*order, "open")
-    return found.where(F.col("open") == 0).unionByName(ends.mapInArrow(across, _ROWS)).drop("text", "open")
+    return _with_first_of_next(texts, parts, tops).mapInArrow(neighbours, _ROWS)

@@ -145,6 +145,18 @@ def test_fingerprints(odd_docs, texts):
     assert rows[0].fingerprint == rows[1].fingerprint and rows[13].near_edited > 10 * rows[13].near_next
 
 
+def test_fingerprints_of_odd_tables(spark):
+    def follow(rows: list) -> dict:
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        return sorted((-1 if r.doc_id is None else r.doc_id, r.edited_sha256) for r in imatch.compare_with_next(docs).collect())
+
+    assert follow([]) == []
+    assert follow([(4, "abc")]) == [(4, sha(b"aba"))]
+    # Repeated ids follow each other by text, and null ids come last.
+    assert follow([(None, "xyz"), (7, "def"), (7, "abc"), (2, "ghi")]) == [(-1, sha(b"xya")), (2, sha(b"ghx")), (7, sha(b"abd")), (7, sha(b"deg"))]
+    assert follow([(None, "xyz"), (None, "abc")]) == [(-1, sha(b"abx")), (-1, sha(b"xya"))]
+
+
 def test_main_text_leaves_out_the_frame():
     page = (
         "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><header>Top</header><article><h1>A &amp; B</h1>"
