@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from portolan.plans import analytic, audits, explore, reports, rollups
+from portolan.plans import analytic, audits, explore, reports, rollups, visitors
 from portolan.plans.analytic import enriched_with, enriched_with_birth_year_sql
 
 from duckdb_sql import duckdb_rows, normalise
@@ -42,6 +42,10 @@ CASES = {
     "landing_lag_by_month": (audits.landing_lag_by_month, audits.LANDING_LAG_SQL),
     "resent_records": (audits.resent_records, audits.RESENT_RECORDS_SQL),
     "monthly_origin_temperature_top": (rollups.monthly_origin_temperature_top, enriched_with(rollups.MONTHLY_ORIGIN_TEMPERATURE_SQL)),
+    "current_admissions": (visitors.current_admissions, visitors.CURRENT_ADMISSIONS_SQL),
+    "overstays": (visitors.overstays, visitors.OVERSTAYS_SQL),
+    "visitors_present": (visitors.visitors_present, visitors.VISITORS_PRESENT_SQL),
+    "city_name_repairs": (visitors.city_name_repairs, visitors.CITY_NAME_REPAIRS_SQL),
 }
 
 ORDERED = {"report_origin_temperature", "report_top_states", "report_winter_tourists", "report_summer_students"}
