@@ -182,6 +182,17 @@ def test_every_page_is_extracted(spark):
     assert html.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_frame_is_counted_over_all_pages_of_a_host(spark):
+    # Made-up pages: a long notice without a telling name, an error page, a host of two pages, and copies of one article.
+    notice = "This shop sends parcels on every working day before noon and takes back what you do not like within thirty days"
+    rows = [(f"https://shop.example/{i}", f"<div><p>Story {i}</p><div>{notice}</div></div>", f"Story {i}") for i in range(30)]
+    rows += [("https://shop.example/gone", "<h1>Gone</h1>", "Gone")]
+    rows += [(f"https://two.example/{i}", f"<p>Tale {i}</p><div>{notice}</div>", f"Tale {i}") for i in range(2)]
+    rows += [(f"https://copies.example/{i}", f"<nav>{i}</nav><p>One article</p>", "One article") for i in range(9)]
+    pages = spark.createDataFrame([(i, url, page) for i, (url, page, _) in enumerate(rows)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in html.extract_pages(pages).collect()} == {i: text for i, (_, _, text) in enumerate(rows)}
+
+
 def test_quality_keeps_prose(spark):
     # Made-up labelled rows: every third one is shouted.
     docs = [(i, " ".join(f"w{(i * 31 + k * k) % 200}" for k in range(60)), f"s{i % 4}", "en") for i in range(90)]
