@@ -182,6 +182,16 @@ def test_every_page_is_extracted(spark):
     assert html.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_article_inside_a_telling_name_is_kept():
+    story = "<p>A long story about ships.</p><p>It has two parts.</p>"
+    want = "A long story about ships. It has two parts."
+    for name in ("content has-sidebar", "post comments-open", "content sidebar"):
+        assert html.main_text(f"<nav>Menu</nav><div class='{name}'>{story}</div><div class='ad'>Buy</div>") == want
+        assert html.main_text(f"<div class='{name}'><article>{story}</article><div class='comments'><article class='comment'>Nice!</article></div></div>") == want
+    assert html.main_text(f"<form><div>{story}</div></form>") == want
+    assert html.main_text(f"<article><div class='social'>{story}</div><div class='share'>Send</div></article>") == want
+
+
 def test_frame_is_counted_over_all_pages_of_a_host(spark):
     # Made-up pages: a long notice without a telling name, an error page, a host of two pages, and copies of one article.
     notice = "This shop sends parcels on every working day before noon and takes back what you do not like within thirty days"
