@@ -19,7 +19,7 @@ from portolan.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or without a language for most of their words."""
+    """Drop documents whose language is undetermined, as they have no letters."""
     return keep_identified(docs)
 
 

@@ -252,10 +252,13 @@ def language_of(spark: SparkSession, field: LanguageField | None, text: Column)
     return label(text)
 
 
-def keep_identified(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", min_score: float = 0.5
-) -> DataFrame:
-    """``docs``, all columns, without the rows whose text has no letter or no language with ``min_score`` of its words."""
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs``, all columns, without the rows whose language is undetermined: those whose text has no letter.
+
+    Texts in several languages stay, however evenly they are mixed.  Without
+    any labelled row there is no language to name, but the same rows go.
+    """
     field = fit_language_field(docs, id_col, text_col, lang_col)
-    found = language_of(docs.sparkSession, field, F.col(text_col))
-    return docs.where(found["score"] >= min_score) if field else docs
+    if field is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    return docs.where(language_of(docs.sparkSession, field, F.col(text_col))["lang"] != UNDETERMINED)

@@ -135,6 +135,16 @@ def test_text_without_letters_has_no_language(odd_docs):
     assert language.fit_language_field(odd_docs.limit(0)) is None
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    # Made-up documents; the last but one is split evenly over three languages.
+    words = {"en": "the house and the garden with the", "de": "der Garten und das Haus mit einem", "fr": "le jardin et la maison avec une"}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(list(words.items()) * 5)] + [(50, " ".join(words.values()), None), (51, "12 - 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    want = {r[0] for r in rows} - {51}
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == want
+    assert {r.doc_id for r in language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == want
+
+
 def test_fingerprints(odd_docs, texts):
     rows = {r.doc_id: r for r in imatch.compare_with_next(odd_docs).collect()}
     order = sorted(texts, reverse=True)
