@@ -78,6 +78,11 @@ def city_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return places.city_name_repairs(*(read_table(spark, folder, n) for n in ("arrivals", "airports", "temperatures")))
 
 
+def port_climate_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest city's 2012 reading for ports and months without a match of their own."""
+    return places.port_climate_fallback(read_table(spark, folder, "airports"), read_table(spark, folder, "temperatures"))
+
+
 # The last-received row of each record.
 CURRENT_ADMISSIONS_SQL = """
 SELECT * EXCLUDE (place) FROM (
@@ -129,3 +134,31 @@ SELECT m.municipality, c.city,
 FROM (SELECT DISTINCT municipality FROM ports WHERE municipality NOT IN (SELECT city FROM cities)) m
 JOIN cities c ON lower(trim(nfc_normalize(m.municipality), ' ')) = lower(trim(nfc_normalize(c.city), ' '))
 """
+
+# Ports and months without a temperature match, each with the nearest reading of that month.
+PORT_CLIMATE_FALLBACK_SQL = """
+WITH places AS (
+    SELECT DISTINCT iata_code AS port, try_cast(split_part(coordinates, ',', 1) AS DOUBLE) AS lon, try_cast(split_part(coordinates, ',', 2) AS DOUBLE) AS lat
+    FROM airports WHERE iata_code IS NOT NULL
+),
+readings AS (
+    SELECT DISTINCT CAST(month(dt) AS INTEGER) AS month, city, country, average_temperature AS avg_temperature,
+           try_cast(rtrim(latitude, 'NS') AS DOUBLE) * CASE WHEN latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+           try_cast(rtrim(longitude, 'EW') AS DOUBLE) * CASE WHEN longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+    FROM temperatures
+    WHERE year(dt) = 2012 AND average_temperature IS NOT NULL AND NOT isnan(average_temperature) AND country IS NOT NULL
+),
+matched AS (
+    SELECT DISTINCT a.iata_code AS port, r.month FROM airports a JOIN readings r ON r.city = a.municipality
+),
+compared AS (
+    SELECT p.port, r.month, r.city, r.country, r.avg_temperature,
+           2 * 6371 * asin(sqrt(least(1, pow(sin(radians(r.lat - p.lat) / 2), 2)
+               + cos(radians(p.lat)) * cos(radians(r.lat)) * pow(sin(radians(r.lon - p.lon) / 2), 2)))) AS distance_km
+    FROM places p CROSS JOIN readings r
+    WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL AND r.lat IS NOT NULL AND r.lon IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.port = p.port AND m.month = r.month)
+)
+SELECT * FROM compared
+QUALIFY row_number() OVER (PARTITION BY port, month ORDER BY distance_km, city, country, avg_temperature) = 1
+"""

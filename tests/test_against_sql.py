@@ -46,6 +46,7 @@ CASES = {
     "overstays": (visitors.overstays, visitors.OVERSTAYS_SQL),
     "visitors_present": (visitors.visitors_present, visitors.VISITORS_PRESENT_SQL),
     "city_name_repairs": (visitors.city_name_repairs, visitors.CITY_NAME_REPAIRS_SQL),
+    "port_climate_fallback": (visitors.port_climate_fallback, visitors.PORT_CLIMATE_FALLBACK_SQL),
 }
 
 ORDERED = {"report_origin_temperature", "report_top_states", "report_winter_tourists", "report_summer_students"}
