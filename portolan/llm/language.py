@@ -33,6 +33,9 @@ SAMPLE_WORDS = 250
 # Words per chain; a longer text is several chains, all of it counted.
 CHAIN = 64
 
+# Characters of a word at one position of the chain; text written without blanks takes a position for each piece.
+LONGEST_WORD = 32
+
 _WEIGHTS = 1 << 17
 _REMEMBERED = 1 << 18
 _WORDS_AT_ONCE = 1 << 17
@@ -47,13 +50,21 @@ class LanguageField:
     move: np.ndarray
 
 
+def _words(text: str) -> list[str]:
+    """Lower-case words; those over ``LONGEST_WORD`` characters in pieces."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+
+
 def _features(word: str) -> list[int]:
     """Weight rows of a lower-case word; none if it has no letter."""
     if not (word.isalpha() or any(c.isalpha() for c in word)):
         return []
     w = word.encode()
     keys = [b"=" + w, b"<" + w[:1], b"<" + w[:2], b"<" + w[:3], b">" + w[-1:], b">" + w[-2:], b">" + w[-3:], b">" + w[-4:]]
-    keys += [w[i : i + 3] for i in range(0, min(len(w) - 2, 12))]
+    keys += [w[i : i + 3] for i in range(len(w) - 2)]
     return [zlib.crc32(k) % _WEIGHTS for k in keys]
 
 
@@ -99,7 +110,7 @@ def _fit(texts: list[tuple[str, str]], seed: int, passes: int = 4) -> LanguageFi
     if not languages:
         return None
     draw, width, n = np.random.default_rng(seed), 32, len(languages)
-    pools = [[w for text, lang in texts if lang == label for w in text.lower().split()[:SAMPLE_WORDS]] for label in languages]
+    pools = [[w for text, lang in texts if lang == label for w in _words(text)[:SAMPLE_WORDS]] for label in languages]
     filled = [i for i, pool in enumerate(pools) if pool]
     emit, move = np.zeros((_WEIGHTS, n), np.float32), np.zeros((n, n), np.float32)
     if not filled:
@@ -212,7 +223,7 @@ def _portions(texts: Iterator[str | None]) -> Iterator[list[tuple[int, list[str]
     """Lower-case words of texts in portions of bounded size; a very long text comes in several, under its number."""
     held, total = [], 0
     for i, text in enumerate(texts):
-        words = (text or "").lower().split()
+        words = _words(text or "")
         for start in range(0, max(len(words), 1), _WORDS_AT_ONCE):
             piece = words[start : start + _WORDS_AT_ONCE]
             if held and total + len(piece) > _WORDS_AT_ONCE:

@@ -135,6 +135,16 @@ def test_text_without_letters_has_no_language(odd_docs):
     assert language.fit_language_field(odd_docs.limit(0)) is None
 
 
+def test_all_of_a_long_word_counts():
+    # Beside the word itself, its middle counts.
+    one, other = (set(language._features("a" * 14 + middle + "b" * 10)) for middle in ("klm", "xyz"))
+    assert len(one - other) > 1
+    # Made-up text without blanks: every piece of it has a position of its own.
+    text = "漢字かな" * 20
+    ((_, words),) = next(language._portions(iter([text])))
+    assert len(words) == 3 and "".join(words) == text
+
+
 def test_texts_in_several_languages_are_kept(spark):
     # Made-up documents; the last but one is split evenly over three languages.
     words = {"en": "the house and the garden with the", "de": "der Garten und das Haus mit einem", "fr": "le jardin et la maison avec une"}
