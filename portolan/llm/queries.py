@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.bpe import decode_ids, encode_text, read_rank_file
+from portolan.llm.collocations import collocations
 from portolan.llm.exact_dedup import exact_duplicates
 from portolan.llm.html import extract_pages
 from portolan.llm.imatch import compare_with_next
 from portolan.llm.jaccard_join import similar_documents
 from portolan.llm.language import fit_language_field, language_of
 from portolan.llm.mixing import mix_sources
+from portolan.llm.periodic_runs import collapse_runs
 from portolan.llm.quality import rate_documents
 from portolan.llm.recompression import remove_repeats
 from portolan.sources.tables import read_table
@@ -73,3 +75,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 20 or more words that occur earlier are removed."""
     return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most above chance."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its longest run, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    found = collapse_runs(docs).withColumns({"longest": longest, "n_runs": F.size("runs").cast("bigint")})
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * longest.length DIV -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
