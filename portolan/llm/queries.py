@@ -16,6 +16,7 @@ from portolan.llm.mixing import mix_sources
 from portolan.llm.periodic_runs import collapse_runs
 from portolan.llm.quality import rate_documents
 from portolan.llm.recompression import remove_repeats
+from portolan.llm.setsketch import sketched_duplicates
 from portolan.sources.tables import read_table
 
 
@@ -77,6 +78,11 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
 
 
+def sketched_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by chains of near copies: 85% of three-word shingles in common."""
+    return sketched_duplicates(read_table(spark, folder, "documents"))
+
+
 def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words stand together most above chance."""
     return collocations(read_table(spark, folder, "documents"))
