@@ -33,6 +33,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _PAIRS = 1 << 17
 _WORDS = 1 << 18
+# Texts whose ids are handed on together, so that a task holds few of them.
+_TEXTS_AT_ONCE = 256
 _AHEAD = 7
 # Signs that often end a word, and the first character past the Latin letters, up to which isalpha and the pattern agree.
 _STOPS = (",", ".")
@@ -207,6 +209,11 @@ def _encoder(rank_file: bytes, pattern: str) -> PackedWords:
     return PackedWords(read_ranks(rank_file), pattern)
 
 
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The values of ``batches``, few at a time."""
+    return (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
+
+
 def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """Content of a rank file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -224,8 +231,8 @@ def encode_text(spark: SparkSession, rank_file: bytes, text: Column, pattern: st
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _encoder(shared.value, pattern)
-        for batch in batches:
-            yield pa.array([words.encode(v.as_py() or "") for v in batch], pa.binary())
+        for part in _portions(batches):
+            yield pa.array([words.encode(v.as_py() or "") for v in part], pa.binary())
 
     return encode(text)
 
@@ -250,9 +257,9 @@ def decode_ids(spark: SparkSession, rank_file: bytes, ids: Column) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in read_ranks(shared.value).items()}
         size = 1 << 18
-        for batch in batches:
+        for part in _portions(batches):
             out = []
-            for value in batch:
+            for value in part:
                 packed = value.as_py()
                 chunks = None if packed is None else (packed[i : i + size] for i in range(0, len(packed), size))
                 out.append(None if chunks is None else "".join(decode_stream(chunks, tokens)))

@@ -37,8 +37,10 @@ CHAIN = 64
 LONGEST_WORD = 32
 
 _WEIGHTS = 1 << 17
-_REMEMBERED = 1 << 18
-_WORDS_AT_ONCE = 1 << 17
+_REMEMBERED = 1 << 17
+_WORDS_AT_ONCE = 1 << 16
+# Texts whose languages are handed on together.
+_TEXTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -247,7 +249,7 @@ def language_of(spark: SparkSession, field: LanguageField | None, text: Column)
     @F.arrow_udf("lang string, score double")
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _Reader(shared.value) if shared.value else None
-        for batch in batches:
+        for batch in (held.slice(at, _TEXTS_AT_ONCE) for held in batches for at in range(0, len(held), _TEXTS_AT_ONCE)):
             if reader is None:
                 yield pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(batch), kind)
                 continue
