@@ -90,7 +90,7 @@ SELECT * EXCLUDE (place) FROM (
 WHERE place = 1
 """
 
-_DATED_ADMISSIONS_SQL = f"""
+DATED_ADMISSIONS_SQL = f"""
 current_rows AS ({CURRENT_ADMISSIONS_SQL}),
 dated AS (
     SELECT *,
@@ -103,7 +103,7 @@ dated AS (
 
 # Records that left late, or haven't left by the latest receipt.
 OVERSTAYS_SQL = f"""
-WITH {_DATED_ADMISSIONS_SQL},
+WITH {DATED_ADMISSIONS_SQL},
 bounded AS (
     SELECT *, CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS admitted_until,
         (SELECT CAST(max(received_at) AS DATE) FROM arrivals) AS as_of
@@ -116,7 +116,7 @@ WHERE departure_date > admitted_until OR (departure_date IS NULL AND admitted_un
 
 # Each state's records tested against each day of the year.
 VISITORS_PRESENT_SQL = f"""
-WITH {_DATED_ADMISSIONS_SQL},
+WITH {DATED_ADMISSIONS_SQL},
 known AS (SELECT i94addr AS stay_state, arrival_date, departure_date FROM dated WHERE i94addr IS NOT NULL AND arrival_date IS NOT NULL),
 days AS (SELECT CAST(day AS DATE) AS day FROM generate_series(DATE '2016-01-01', DATE '2016-12-31', INTERVAL 1 DAY) AS s(day))
 SELECT stay_state, day,
