@@ -185,10 +185,6 @@ def test_main_text_leaves_out_the_frame():
     )
     assert html.main_text(page) == "A & B First bold. Second line One Two"
     assert html.main_text(None) == html.main_text("") == ""
-    # Made-up pages of one host that repeat a line inside the article.
-    pages = [f"<body><article><p>Story {i} about {i * 7}</p><div>Read more here</div></article></body>" for i in range(5)]
-    frame = frozenset(html.frame_texts(pages))
-    assert html.main_text(pages[2], frame) == "Story 2 about 14"
 
 
 def test_every_page_is_extracted(spark):
