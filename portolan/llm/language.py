@@ -173,8 +173,10 @@ def fit_language_field(
         return None
     lot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000))
     wanted = F.coalesce(*[F.when(F.col("lang") == k, F.lit(int(1_000_000 * min(1.0, per_language / n)) + 1)) for k, n in counts.items()])
-    start = F.substring("text", 1, 20 * SAMPLE_WORDS)  # of the fit's sample only; predictions read whole texts
-    rows = known.where(lot < wanted).select(start.alias("text"), "lang").limit(2 * per_language * len(counts)).collect()
+    # The fit's words stand anywhere in a sampled text; predictions read whole texts.
+    size = 20 * SAMPLE_WORDS
+    start = 1 + F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.greatest(F.length("text") - size + 1, F.lit(1)))
+    rows = known.where(lot < wanted).select(F.substring("text", start, F.lit(size)).alias("text"), "lang").limit(2 * per_language * len(counts)).collect()
     return _fit(sorted((r["text"], r["lang"]) for r in rows), seed)
 
 
