@@ -52,6 +52,11 @@ def enriched_with_birth_year_sql() -> str:
     return _statement(", biryear")
 
 
+def enriched_with_received_at_sql() -> str:
+    """``ENRICHED_ARRIVALS_SQL`` with the arrival's ``received_at`` carried as a last column."""
+    return _statement(", received_at")
+
+
 def enriched_with(body: str) -> str:
     """SQL text that runs ``body`` over the analytic table named ``enriched``."""
     return f"WITH enriched AS ({ENRICHED_ARRIVALS_SQL})\n{body}"

@@ -8,9 +8,6 @@ rows again, or in another order, gives the same table.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,37 +15,24 @@ from portolan.operators import places
 from portolan.operators import visitors as V
 from portolan.sources.lake import scratch_path
 from portolan.sources.tables import read_table
+from portolan.sources.versions import commit_version, read_current, write_version
 
 PRESENCE_YEAR = 2016
 
 
-def _last_commit(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
-    try:
-        commits = spark.read.schema("number bigint, version string").parquet(f"{table_root}/commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    last = commits.orderBy(F.desc("number"), "version").first()
-    return (last.number, last.version) if last else (0, None)
-
-
 def merge_admissions(spark: SparkSession, landed: DataFrame, table_root: str) -> None:
     """Merge landed arrival rows into the kept table under ``table_root``; one merge at a time."""
-    number, version = _last_commit(spark, table_root)
-    rows = landed if version is None else spark.read.parquet(f"{table_root}/versions/{version}").unionByName(landed)
-    new = f"{number + 1:06d}-{uuid.uuid4().hex}"
-    V.latest_admissions(rows).write.parquet(f"{table_root}/versions/{new}")
-    commit = spark.createDataFrame([(number + 1, new)], "number bigint, version string")
-    commit.coalesce(1).write.mode("append").parquet(f"{table_root}/commits")
+    held = read_current(spark, table_root)
+    rows = landed if held is None else held.unionByName(landed)
+    commit_version(spark, table_root, write_version(V.latest_admissions(rows), table_root))
 
 
 def read_admissions(spark: SparkSession, table_root: str) -> DataFrame:
     """The kept table after its last committed merge."""
-    number, version = _last_commit(spark, table_root)
-    if version is None:
+    held = read_current(spark, table_root)
+    if held is None:
         raise ValueError(f"no merge was committed under {table_root}")
-    return spark.read.parquet(f"{table_root}/versions/{version}")
+    return held
 
 
 def current_admissions(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from portolan.plans import analytic, audits, explore, outlook, reports, rollups, visitors
+from portolan.plans import analytic, audits, explore, outlook, releases, reports, rollups, visitors
 from portolan.plans.analytic import enriched_with, enriched_with_birth_year_sql
 
 from duckdb_sql import duckdb_rows, normalise
@@ -48,6 +48,7 @@ CASES = {
     "city_name_repairs": (visitors.city_name_repairs, visitors.CITY_NAME_REPAIRS_SQL),
     "stay_survival": (outlook.stay_survival, outlook.STAY_SURVIVAL_SQL),
     "arrival_nowcast": (outlook.arrival_nowcast, outlook.ARRIVAL_NOWCAST_SQL),
+    "audited_releases": (releases.audited_releases, releases.AUDITED_RELEASES_SQL),
     "port_climate_fallback": (visitors.port_climate_fallback, visitors.PORT_CLIMATE_FALLBACK_SQL),
 }
 
