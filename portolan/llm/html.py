@@ -43,8 +43,8 @@ BROADCAST_BYTES = 8 << 20
 
 # Elements below this depth count as children of the one there.
 _DEEPEST = 60
-# Longer lists of children are matched stretch by stretch, and pairs of parents beyond this number by their texts alone.
-_STRETCH = 1500
+# Lists of children with more pairs than this, or more pairs of parents, are matched a row at a time against whole levels of the other tree.
+_CELLS = 250_000
 _PAIRS = 400
 
 _TAG = re.compile(
@@ -225,47 +225,86 @@ def tree(reading: Reading) -> list:
     return built.get(0) or ["html", 0, []]
 
 
-def _marks_under(items: list) -> Counter:
-    found, todo = Counter(), list(items)
-    while todo:
-        _, mark, held = todo.pop()
+class _Level:
+    """Elements at one depth of a tree, in order, for comparing one element with all of them at once."""
+
+    def __init__(self, items: list, tags: dict[str, int] | None = None) -> None:
+        self.tags = {} if tags is None else tags
+        self.tag = np.array([self.tags.setdefault(item[0], len(self.tags)) for item in items])
+        self.mark = np.array([item[1] for item in items])
+        held = [[] if item[1] else item[2] for item in items]
+        children = [child for group in held for child in group]
+        self.below = _Level(children, self.tags) if children else None
+        # Each element has a cell for none of its children and one for each; values of later elements start above those of earlier ones.
+        counts = np.array([len(group) for group in held])
+        self.last = np.cumsum(counts + 1) - 1
+        self.start = np.arange(len(items)) << 32
+        self.none = np.repeat(self.start, counts + 1)
+        self.cells = np.delete(np.arange(len(self.none)), self.last - counts)
+
+    def weigh(self, item: list) -> np.ndarray:
+        """What matching ``item`` with each element gives; 0 where they differ in kind."""
+        tag, mark, held = item
+        same = (self.tag == self.tags.get(tag, -1)) & ((self.mark == 0) == (mark == 0))
         if mark:
-            found[mark] += 1
-        else:
-            todo += held
-    return found
+            return same * (1 + (self.mark == mark))
+        if not same.any():
+            return np.zeros(len(same), np.int64)
+        best, gain = self.none.copy(), np.zeros(len(self.none), np.int64)
+        for child in held if self.below else ():
+            gain[self.cells] = self.below.weigh(child)
+            best[1:] = np.maximum(best[1:], best[:-1] + gain[1:])
+            np.maximum.accumulate(best, out=best)
+        return same * (1 + best[self.last] - self.start)
+
+
+def _further(best: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The next row of what the first children of two lists give; matches keep their order."""
+    row = np.zeros_like(best)
+    np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight), out=row[1:])
+    return row
 
 
 def _match(one: list, other: list) -> tuple[int, list[tuple[int, int]]]:
     """Matched elements of two lists of children, and the pairs of texts among them; equal texts count double."""
-    if len(one) > _STRETCH or len(other) > _STRETCH:
-        parts = [_match(one[i : i + _STRETCH], other[i : i + _STRETCH]) for i in range(0, min(len(one), len(other)), _STRETCH)]
-        return sum(score for score, _ in parts), [pair for _, pairs in parts for pair in pairs]
     if not one or not other:
         return 0, []
-    tags = {tag: i for i, tag in enumerate({item[0] for item in one} | {item[0] for item in other})}
-    kind, other_kind = (np.array([2 * tags[tag] + (mark == 0) for tag, mark, _ in items]) for items in (one, other))
-    marks, other_marks = (np.array([item[1] for item in items]) for items in (one, other))
-    weight = (kind[:, None] == other_kind) * (1 + (marks[:, None] == other_marks))
-    parents = [(i, j) for i, j in np.argwhere((weight > 0) & (marks[:, None] == 0)).tolist()]
     inside = {}
-    if len(parents) <= _PAIRS:
-        for i, j in parents:
+    parents = [Counter(item[0] for item in items if not item[1]) for items in (one, other)]
+    if len(one) * len(other) <= _CELLS and sum(n * parents[1][tag] for tag, n in parents[0].items()) <= _PAIRS:
+        tags = {tag: i for i, tag in enumerate({item[0] for item in one} | {item[0] for item in other})}
+        kind, other_kind = (np.array([2 * tags[tag] + (mark == 0) for tag, mark, _ in items]) for items in (one, other))
+        marks, other_marks = (np.array([item[1] for item in items]) for items in (one, other))
+        weight = (kind[:, None] == other_kind) * (1 + (marks[:, None] == other_marks))
+        for i, j in np.argwhere((weight > 0) & (marks[:, None] == 0)).tolist():
             inside[i, j] = _match(one[i][2], other[j][2])
             weight[i, j] = 1 + inside[i, j][0]
+        weigh = weight.__getitem__
     else:
-        held, other_held = ([_marks_under([item]) for item in items] for items in (one, other))
-        for i, j in parents:
-            weight[i, j] = 1 + 2 * (held[i] & other_held[j]).total()
-    # best[i, j]: what the first i and the first j children give; matches keep their order.
-    best = np.zeros((len(one) + 1, len(other) + 1), np.int64)
+        level = _Level(other)
+
+        def weigh(i: int) -> np.ndarray:
+            return level.weigh(one[i])
+
+    # Some rows are kept, and those between them made again on the way back, so that long lists need little memory.
+    step = len(one) if len(one) * len(other) <= _CELLS else int(len(one) ** 0.5)
+    kept, rows = [], [np.zeros(len(other) + 1, np.int64)]
     for i in range(len(one)):
-        np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + weight[i]), out=best[i + 1, 1:])
-    pairs, i, j = [], len(one), len(other)
+        if i % step == 0:
+            kept.append(rows[-1])
+            rows = rows[-1:]
+        rows.append(_further(rows[-1], weigh(i)))
+    score, pairs, i, j, start = int(rows[-1][-1]), [], len(one), len(other), (len(kept) - 1) * step
     while i and j:
-        if best[i, j] == best[i - 1, j]:
+        if i == start:
+            start -= step
+            rows = [kept[start // step]]
+            for k in range(start, i):
+                rows.append(_further(rows[-1], weigh(k)))
+        here, above = rows[i - start], rows[i - start - 1]
+        if here[j] == above[j]:
             i -= 1
-        elif best[i, j] == best[i, j - 1]:
+        elif here[j] == here[j - 1]:
             j -= 1
         else:
             i, j = i - 1, j - 1
@@ -273,7 +312,7 @@ def _match(one: list, other: list) -> tuple[int, list[tuple[int, int]]]:
                 pairs.append((one[i][2], other[j][2]))
             else:
                 pairs += (inside.get((i, j)) or _match(one[i][2], other[j][2]))[1]
-    return int(best[-1, -1]), pairs
+    return score, pairs
 
 
 def align(page: list, model: list) -> dict[int, int]:

@@ -64,3 +64,33 @@ def test_a_frame_without_telling_names(spark):
     rows = [(f"https://c.example/{i}", page(i, "".join(f"<p>{t}</p>" for t in parts)), " ".join([f"Tale {i}", *parts])) for i, parts in bodies.items()]
     rows.append(("https://c.example/deep", page("deep", "<div>" * 3000 + "Down here" + "</div>" * 3000), "Tale deep Down here"))
     extracted(spark, rows)
+
+
+def plain_match(one, other):
+    """Score of two lists of children by the textbook recursion."""
+    best = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+    for i, (tag, mark, held) in enumerate(one):
+        for j, (other_tag, other_mark, other_held) in enumerate(other):
+            gain = 0
+            if tag == other_tag and bool(mark) == bool(other_mark):
+                gain = 1 + (mark == other_mark) if mark else 1 + plain_match(held, other_held)
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain)
+    return best[-1][-1]
+
+
+def test_long_lists_are_matched_whole():
+    # Made-up lists: the second lacks the first 100 of 1,700 texts, so texts move across any cut.
+    texts = [["p", 1000 + i, i] for i in range(1700)]
+    score, pairs = html._match(texts, [[tag, mark, i - 100] for tag, mark, i in texts[100:]])
+    assert score == 3200 and dict(pairs) == {i: i - 100 for i in range(100, 1700)}
+
+
+def test_many_parents_are_matched_by_the_order_inside():
+    # Made-up rows of a table; some hold the same texts in another order, and some a further level.
+    def row(i, seed):
+        cells = [["td", 1 + (i * seed + k * k) % 5, 10 * i + k] for k in range(2 + (i + seed) % 3)]
+        return ["tr", 0, [*cells, ["td", 0, cells[::-1]]] if i % 4 == 0 else cells]
+
+    one, other = [row(i, 3) for i in range(26)], [row(i, 7) for i in range(31)]
+    score, _ = html._match(one, other)
+    assert score == plain_match(one, other)
