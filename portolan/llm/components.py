@@ -4,7 +4,8 @@ Each pass first points a node's larger neighbours at its smallest neighbour
 (large star) and then its smaller neighbours and itself at the smallest one
 (small star).  The number of passes grows with the logarithm of the longest
 chain, every pass is a grouped minimum and a join over at most as many links
-as before, and each result is written to the shared checkpoint folder.
+as before, and each result is written to the shared checkpoint folder.  It is
+done as soon as every node but the smallest has one link, to the smallest.
 """
 
 from __future__ import annotations
@@ -29,18 +30,22 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return out.where(F.col("u") > F.col("v")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger end ``u`` has one link only, to a node that is no larger end itself."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) for each node of ``links`` (u, v) that has a link to another.
 
     Links may repeat, point either way or join a node to itself; null ends are ignored.
     """
     ordered = links.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    current, last = settle(ordered.distinct()), None
-    while True:
+    current = settle(ordered.distinct())
+    while not _are_stars(current):
         current = settle(_star(_star(current, larger=True), larger=False))
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
-        last = state
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

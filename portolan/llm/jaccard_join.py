@@ -19,8 +19,11 @@ that bound, so no link is lost:
    they share a leading shingle under every one of several further orders,
    and only while no chain of links joins them already.
 
-Neighbourhoods above a bounded size are cut into blocks, and every two
-blocks meet in a task of their own.
+Neighbourhoods above a bounded size are cut into blocks.  First each block is
+gone through by itself, together with a few classes that all blocks get, which
+joins large groups of near copies.  Classes that still share a leading shingle
+with one not joined to them go on, and every two blocks of these meet in a
+task of their own.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.components import components
 from portolan.llm.recurring import recurring, send
-from portolan.llm.shared import HashedWords, ascii_lower, mix, settle, window_hashes, word_hashes
+from portolan.llm.shared import HashedWords, ascii_lower, maybe_listed, mix, settle, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 # Similarity as a whole percentage, so that the comparison is exact.
@@ -46,6 +49,8 @@ COUNTED_RANGE = 0.4
 # Shingles in one block of a neighbourhood.
 BLOCK_SHINGLES = 200_000
 ORDERS = 3
+# Classes of a neighbourhood that each of its blocks gets, about.
+_SENT_TO_ALL = 8
 
 _BLOCK_DOCS = 0xFFFE
 _BLOCK_HASHES = 4_000_000
@@ -136,7 +141,7 @@ def _sets(length: int):
 
 
 def _linked(percent: int):
-    """Links inside one block of a neighbourhood, or between two; enough of them to join all that are linked."""
+    """Links inside one block of a neighbourhood, or between two; enough of them to join all linked ``chain``s."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("rep").to_numpy()
@@ -157,7 +162,8 @@ def _linked(percent: int):
             by = np.argsort(flat, kind="stable")
             starts = np.searchsorted(flat[by], np.arange(len(token) + 1 if len(token) else 1))
             holders.append((first, doc[by], starts))
-        root = list(range(len(sets)))
+        _, first_of, chain = np.unique(table.column("chain").to_numpy(), return_index=True, return_inverse=True)
+        root = first_of[chain].tolist()
 
         def top(i: int) -> int:
             while root[i] != i:
@@ -193,18 +199,54 @@ def _linked(percent: int):
     return run
 
 
-def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``component``: classes that share a leading shingle in the rare-first order, and what that joins."""
-    # One exchange serves both the count and the first holder; only ids and sizes travel with a shingle.
-    same = Window.partitionBy("shingle")
+def _leading(classes: DataFrame, percent: int) -> DataFrame:
+    """``rep``, ``shingle``: the leading shingles of each class in the rare-first order that another class holds too."""
     held = classes.select("rep", F.size("held").alias("n"), F.explode("held").alias("shingle"))
-    counted = held.withColumns({"holders": F.count(F.lit(1)).over(same), "first_rep": F.min("rep").over(same)})
-    shared = counted.where(F.col("holders") > 1)
+    # Only ids and sizes travel with a shingle.
+    shared = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where(F.col("holders") > 1)
     own = Window.partitionBy("rep")
     place = F.row_number().over(own.orderBy("holders", "shingle")) + F.col("n") - F.count(F.lit(1)).over(own)
     leading = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    links = shared.withColumn("place", place).where(F.col("place") <= leading)
-    return components(links.select(F.col("rep").alias("u"), F.col("first_rep").alias("v")))
+    return shared.withColumn("place", place).where(F.col("place") <= leading).select("rep", "shingle")
+
+
+def _neighbourhoods(leading: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``component``, ``rep``, ``n``, ``blocks``, ``side``: classes that a leading shingle joins, and the block of each."""
+    first = leading.groupBy("shingle").agg(F.min("rep").alias("first_rep"), F.max("rep").alias("last_rep"))
+    first = first.where(F.col("first_rep") < F.col("last_rep")).drop("last_rep")
+    near = components(leading.join(first, "shingle").select(F.col("rep").alias("u"), F.col("first_rep").alias("v")))
+    placed = near.withColumnRenamed("node", "rep").join(sizes, "rep")
+    extent = placed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("members"))
+    return placed.join(extent, "component").withColumn("side", F.pmod(F.xxhash64("rep"), F.col("blocks")))
+
+
+def _joined(classes: DataFrame, percent: int) -> DataFrame:
+    """Links (``u``, ``v``) that join all classes which chains of similar ones connect."""
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        # Who meets whom is settled on ids and sizes; the sets themselves are moved once, when that is known.
+        meetings = settle(meetings)
+        met = maybe_listed(classes.select("rep", "held"), "rep", meetings.select("rep"))[0].join(meetings, "rep")
+        return settle(met.groupBy("component", "a", "b").applyInArrow(_linked(percent), "u bigint, v bigint"))
+
+    leading, sizes = settle(_leading(classes, percent)), classes.select("rep", F.size("held").alias("n"))
+    placed = settle(_neighbourhoods(leading, sizes))
+    everywhere = F.pmod(F.xxhash64("rep", F.lit(1)), F.ceil(F.col("members") / _SENT_TO_ALL)) == 0
+    blocks = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array("side"))
+    alone = placed.select("rep", "component", F.explode(blocks).alias("a"), F.lit(0).alias("side"), F.col("rep").alias("chain"))
+    links = compare(alone.withColumn("b", F.col("a")))
+    several = placed.where(F.col("blocks") > 1).select("rep")
+    if several.isEmpty():
+        return links
+
+    chains = components(links).select(F.col("node").alias("rep"), F.col("component").alias("chain"))
+    chained = settle(leading.join(several, "rep").join(chains, "rep", "left").select("rep", "shingle", F.coalesce("chain", "rep").alias("chain")))
+    parted = chained.groupBy("shingle").agg(F.min("chain").alias("low"), F.max("chain").alias("high")).where(F.col("low") < F.col("high"))
+    going_on = settle(chained.join(parted.select("shingle"), "shingle"))
+    placed = _neighbourhoods(going_on.select("rep", "shingle"), sizes).join(going_on.select("rep", "chain").distinct(), "rep")
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    pairs = placed.select("rep", "component", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side", "chain")
+    return links.unionByName(compare(pairs))
 
 
 def similar_documents(
@@ -233,19 +275,11 @@ def similar_documents(
     members = judged.where("may_link").select("doc_id", "set_key")
     reps = settle(members.groupBy("set_key").agg(F.min("doc_id").alias("rep")))
     # A repeated id may bring the text of another class along; its rows share a component anyway.
-    read = texts.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    wanted = reps.select(F.col("rep").alias("doc_id"))
+    read = maybe_listed(texts, "doc_id", wanted)[0].join(wanted, "doc_id", "left_semi")
     classes = settle(read.mapInArrow(_sets(shingle_words), "rep bigint, held array<bigint>"))
 
-    near = _neighbourhoods(classes, min_percent)
-    # Who meets whom is settled on ids and sizes; the sets themselves are moved once, when that is known.
-    placed = classes.select("rep", F.size("held").alias("n")).join(near, F.col("rep") == F.col("node")).select("component", "rep", "n")
-    extent = placed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = placed.join(extent, "component").withColumn("side", F.pmod(F.xxhash64("rep"), F.col("blocks")))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = settle(placed.select("rep", "component", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side"))
-    met = classes.select("rep", "held").join(meetings, "rep")
-    links = met.groupBy("component", "a", "b").applyInArrow(_linked(min_percent), "u bigint, v bigint")
-    joined = components(links).select(F.col("node").alias("rep"), "component")
+    joined = components(_joined(classes, min_percent)).select(F.col("node").alias("rep"), "component")
 
     reached = members.join(reps, "set_key").join(joined, "rep", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("component_id"))
     return judged.join(reached, "doc_id", "left").select(

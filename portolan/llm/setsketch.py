@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.components import components
 from portolan.llm.jaccard_join import shingles
-from portolan.llm.shared import HashedWords, ascii_lower, settle
+from portolan.llm.shared import HashedWords, ascii_lower, maybe_listed, settle
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -257,7 +257,8 @@ def sketched_duplicates(
     chains = components(_candidates(classes.drop("set_key"), min_percent)).select(F.col("node").alias("rep"), F.col("component").alias("chain"))
     chains = settle(chains)
 
-    read = texts.join(chains.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    wanted = chains.select(F.col("rep").alias("doc_id"))
+    read = maybe_listed(texts, "doc_id", wanted)[0].join(wanted, "doc_id", "left_semi")
     sets = read.mapInArrow(_sets(shingle_words), "rep bigint, held array<bigint>")
     sized = chains.join(classes.select("rep", "n"), "rep")
     met = sets.join(_meetings(sized, "chain", "n", _BLOCK_SHINGLES).select("rep", "chain", "a", "b"), "rep")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # A word is a run of characters other than the blank and the five ASCII controls from tab to carriage return.
 WORD = "[^\\x20\\x09-\\x0D]+"
 
+# Bits of the map that tells listed ids, and of each of its rows.
+_MAP_BITS = 1 << 26
+_ROW_BITS = 1 << 15
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -32,6 +36,29 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def maybe_listed(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose integer ``column`` may be in ``ids`` (one column), and those where it surely isn't.
+
+    The first part has all rows that are listed and few others.  A bitmap of
+    fixed size parts them where they are read, so that a join with ``ids``
+    need not shuffle the second part, however many ids there are.
+    """
+
+    def place(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of.cast("bigint")), F.lit(_MAP_BITS))
+
+    def row(of: Column) -> Column:
+        return F.floor(place(of) / _ROW_BITS).cast("int")
+
+    listed = F.col(ids.columns[0])
+    bitmap = settle(ids.groupBy(row(listed).alias("map_row")).agg(F.bitmap_construct_agg(place(listed) % _ROW_BITS).alias("map_bits")))
+    bit = place(rows[column]) % _ROW_BITS
+    byte = F.conv(F.hex(F.substring(bitmap["map_bits"], F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    met = rows.join(F.broadcast(bitmap), row(rows[column]) == bitmap["map_row"], "left")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return tuple(met.where(which).select(*[rows[f"`{c}`"] for c in rows.columns]) for which in (marked, ~marked))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; null stays null."""
     return F.when(text.rlike("[^\\x00-\\x7F]"), F.translate(text, _UPPER, _UPPER.lower())).otherwise(F.lower(text))

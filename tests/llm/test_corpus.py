@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from portolan.llm import bpe, html, imatch, language, mixing, quality, warc
+from portolan.llm import bpe, html, imatch, jaccard_join, language, mixing, quality, warc
 from portolan.llm.exact_dedup import build_index, drop_exact_duplicates, exact_duplicates
 from portolan.llm.jaccard_join import drop_similar, similar_documents
 from portolan.llm.recompression import remove_repeats
+from portolan.llm.shared import maybe_listed, settle
 
 
 def sha(data: bytes) -> str:
@@ -55,6 +56,38 @@ def test_similar_documents(odd_docs, texts):
     assert similar_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_are_moved_once(spark, tmp_path, monkeypatch):
+    # Made-up rows: 300 near copies of one text; pairs that share less than the needed part with a neighbour; two linked ones far apart.
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base, f"tail{i}"])) for i in range(300)]
+    rows += [(1000 + i, " ".join(f"c{k}" for k in range(i * 12, i * 12 + 60))) for i in range(40)]
+    rows.append((5000, rows[330][1] + " more"))
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "docs"))
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 600)
+    moved = []
+
+    def watched(df):
+        df = settle(df)
+        if {"a", "b", "side"} <= set(df.columns):
+            moved.append(df.where("component < 1000").count())
+        return df
+
+    monkeypatch.setattr(jaccard_join, "settle", watched)
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert found == {i: 0 if i < 300 else 1030 if i == 5000 else i for i, _ in rows}
+    # About 30 blocks: every two of them would have met 30 times 300 classes.
+    assert 300 <= sum(moved) < 1500
+
+
+def test_ids_are_told_apart_where_they_are_read(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("int").alias("doc_id"), F.lit("x").alias("a.b"))
+    rows = rows.unionByName(rows.where("doc_id < 5")).union(spark.sql("SELECT CAST(NULL AS INT), 'x'"))
+    some, rest = maybe_listed(rows, "doc_id", spark.range(0, 20_000, 40))
+    held = [r.doc_id for r in some.collect()]
+    assert set(range(0, 20_000, 40)) <= set(held) and len(held) < 600 and held.count(0) == 2
+    assert some.columns == rows.columns and rest.count() + len(held) == 20_006
+
+
 def test_rows_that_repeat_an_id_share_a_component(spark, tmp_path):
     # Made-up rows: 5 has two texts, one of them also that of 3 and the other nearly that of 9; 8 is there twice.
     one, other, alone = (" ".join(f"{k}{i}" for i in range(80)) for k in "abc")
