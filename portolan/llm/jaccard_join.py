@@ -290,5 +290,7 @@ def similar_documents(
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all columns, with the smallest id of each component of similar documents."""
     found = similar_documents(docs, id_col, text_col)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col))
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    dropped = settle(found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col)))
+    # Most documents stay, and are not shuffled for it.
+    some, rest = maybe_listed(docs.where(F.col(id_col).isNotNull()), id_col, dropped)
+    return some.join(dropped, id_col, "left_anti").select(*docs.columns).unionByName(rest)
