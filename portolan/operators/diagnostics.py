@@ -212,7 +212,9 @@ def resent_records(arrivals: DataFrame) -> DataFrame:
     without re-sent records are not listed.
     """
     # Dealt by record once; the grouping and the window below both find their rows together.
-    records = arrivals.select("cicid", "source_file", "received_at").repartition("cicid")
+    # The number of parts is given, since copies pack so well that parts joined by their packed size outgrow a task.
+    parts = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = arrivals.select("cicid", "source_file", "received_at").repartition(parts, "cicid")
     per_file = records.groupBy("cicid", "source_file").agg(F.min("received_at").alias("received"))
     earlier = Window.partitionBy("cicid").orderBy("received", "source_file")
     seen = per_file.withColumn("first_received", F.first("received").over(earlier))

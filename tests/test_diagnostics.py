@@ -105,3 +105,9 @@ def test_resent_records(spark):
     df = spark.createDataFrame(rows, "cicid bigint, source_file string, received_at timestamp_ntz")
     got = [tuple(r) for r in D.resent_records(df).collect()]
     assert got == [("i94/2016/05/i94_201605_resend_p000.sas7bdat", 1, 31 * 24 + 0.5)]
+
+
+def test_resent_records_are_dealt_into_a_given_number_of_parts(spark, capsys):
+    rows = spark.createDataFrame([], "cicid bigint, source_file string, received_at timestamp_ntz")
+    D.resent_records(rows).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
